@@ -54,8 +54,8 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def _field(i: int) -> Column:
-    """1-based field i of the split line."""
-    return F.element_at(F.col("_f"), i)
+    """1-based field i of the split line, null when the line is shorter."""
+    return F.try_element_at(F.col("_f"), F.lit(i))
 
 
 def parse_lines(lines: DataFrame, scored: bool) -> DataFrame:
