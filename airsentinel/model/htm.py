@@ -240,27 +240,33 @@ class TemporalMemory:
         self.syn_perm[segs] = np.clip(perm, 0, s.tm_max).astype(np.int16)
 
     def _grow(self, segs: np.ndarray, desired: np.ndarray, candidates: np.ndarray) -> None:
+        """Grow synapses from a random choice of `candidates` (sorted, unique cells) on each
+        segment, up to its desired count, its free slots and the candidates it lacks."""
         if segs.size == 0 or candidates.size == 0:
             return
         s = self.s
+        k, m = segs.size, candidates.size
         pre = self.syn_pre[segs]
-        present = (pre[:, :, None] == candidates[None, None, :]).any(axis=1)
+        pos = np.minimum(np.searchsorted(candidates, pre), m - 1)
+        hit = (pre >= 0) & (candidates[pos] == pre)
+        present = np.zeros((k, m), dtype=bool)
+        rows_hit = np.nonzero(hit)
+        present[rows_hit[0], pos[rows_hit]] = True
         free = s.max_synapses_per_segment - self.syn_used[segs]
-        n = np.minimum(np.clip(desired, 0, None), np.minimum(free, (~present).sum(axis=1)))
-        keys = self.rng.random((segs.size, candidates.size))
+        n = np.minimum(np.clip(desired, 0, None), np.minimum(free, m - present.sum(axis=1)))
+        keys = self.rng.random((k, m))
         keys[present] = 2.0
         order = np.argsort(keys, axis=1)
-        rank = np.empty_like(order)
-        np.put_along_axis(rank, order, np.arange(candidates.size)[None, :].repeat(segs.size, 0), axis=1)
-        rows, cols = np.nonzero(rank < n[:, None])
+        rows, rank = np.nonzero(np.arange(m)[None, :] < n[:, None])
         if rows.size == 0:
             return
+        chosen = candidates[order[rows, rank]]
         target = segs[rows]
-        slot = self.syn_used[target] + rank[rows, cols]
-        self.syn_pre[target, slot] = candidates[cols]
+        slot = self.syn_used[target] + rank
+        self.syn_pre[target, slot] = chosen
         self.syn_perm[target, slot] = s.tm_initial
         self.syn_used[segs] += n.astype(np.int32)
-        self.pending_pre.append(candidates[cols].astype(np.int64))
+        self.pending_pre.append(chosen.astype(np.int64))
         self.pending_ids.append(target.astype(np.int64) * s.max_synapses_per_segment + slot)
         self.pending_n += rows.size
         if self.pending_n > max(20000, self.index_ids.size // 4):

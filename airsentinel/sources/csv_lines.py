@@ -27,30 +27,27 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no"]
 
 def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add `_f`: the CSV fields of each line as array<string>, unquoted, with trailing
-    empty fields dropped."""
+    empty fields dropped.
+
+    `_f` is produced by a one-row generator, so filters on columns derived from it stay
+    above the split instead of being pushed below it with the split copied into them:
+    the regular expressions run once per line.
+    """
     raw = F.col(line)
     body = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
+    text = F.concat(F.lit(","), body)
     pat = F.lit(_FIELD)
-    staged = (lines
-              .withColumn("_t", F.concat(F.lit(","), body))
-              .withColumn("_all", F.zip_with(
-                  F.zip_with(F.regexp_extract_all("_t", pat, F.lit(1)),
-                             F.regexp_extract_all("_t", pat, F.lit(2)),
-                             lambda q, a: F.concat(F.replace(q, F.lit('""'), F.lit('"')), a)),
-                  F.regexp_extract_all("_t", pat, F.lit(3)),
-                  lambda qa, p: F.concat(qa, p)))
-              .withColumn("_last", F.aggregate(
-                  F.sequence(F.lit(0), F.size("_all")), F.lit(0),
-                  lambda acc, i: F.when((i > 0) & (F.element_at("_all", F.greatest(i, F.lit(1))) != ""), i)
-                  .otherwise(acc))))
-    return staged.withColumn("_f", F.slice("_all", 1, F.col("_last"))).drop("_t", "_all", "_last")
-
-
-def keep_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows of `df` where `condition` holds, without a Filter the optimizer could push
-    below the split: pushing it would evaluate the regular expressions once per reference.
-    The rows go through a generator that yields one row when the condition holds."""
-    return df.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_keep")
+    fields = F.zip_with(
+        F.zip_with(F.regexp_extract_all(text, pat, F.lit(1)), F.regexp_extract_all(text, pat, F.lit(2)),
+                   lambda q, a: F.concat(F.replace(q, F.lit('""'), F.lit('"')), a)),
+        F.regexp_extract_all(text, pat, F.lit(3)),
+        lambda qa, p: F.concat(qa, p))
+    staged = lines.withColumn("_all", F.explode(F.array(fields)))
+    last = F.aggregate(
+        F.sequence(F.lit(0), F.size("_all")), F.lit(0),
+        lambda acc, i: F.when((i > 0) & (F.element_at("_all", F.greatest(i, F.lit(1))) != ""), i)
+        .otherwise(acc))
+    return staged.withColumn("_f", F.explode(F.array(F.slice("_all", 1, last)))).drop("_all")
 
 
 def _field(i: int) -> Column:
@@ -96,9 +93,9 @@ def scan_lines(lines: DataFrame, scored: bool = False) -> tuple[DataFrame, DataF
     a reason. Header lines are in neither.
     """
     parsed = parse_lines(lines, scored)
-    readings = keep_where(parsed, ~F.col("_header") & F.col("_reason").isNull()).select(
+    readings = parsed.filter(~F.col("_header") & F.col("_reason").isNull()).select(
         *LINE_COLUMNS, *_reading_columns(scored))
-    rejects = keep_where(parsed, ~F.col("_header") & F.col("_reason").isNotNull()).select(
+    rejects = parsed.filter(~F.col("_header") & F.col("_reason").isNotNull()).select(
         *LINE_COLUMNS, F.col("_reason").alias("reason"))
     return readings, rejects
 
@@ -116,6 +113,6 @@ def line_rejects(lines: DataFrame) -> DataFrame:
         F.when(event_time(_field(12), _field(13)).isNull(), F.lit("bad_time")),
         F.when(measurement(_field(14)).isNull(), F.lit("bad_measurement")),
     )
-    return (keep_where(parsed.withColumn("reason", reason),
-                       ~F.col("_header") & F.col("reason").isNotNull())
+    return (parsed.withColumn("reason", reason)
+            .filter(~F.col("_header") & F.col("reason").isNotNull())
             .select(*LINE_COLUMNS, "reason"))

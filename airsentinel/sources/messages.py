@@ -43,13 +43,18 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_payload(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add `_json` (the text), `_is_object` and `_p` (the parsed struct) to messages."""
-    return (
-        messages
-        .withColumn("_json", value_text(value))
-        .withColumn("_is_object", F.coalesce(is_json_object(F.col("_json")), F.lit(False)))
-        .withColumn("_p", F.from_json(F.col("_json"), PAYLOAD_SCHEMA))
-    )
+    """Add `_json` (the text), `_is_object` and `_p` (the parsed struct) to messages.
+
+    The parse comes out of a one-row generator, so filters on parsed fields stay above it
+    and each value is parsed once, not once per filter and projection that reads it.
+    """
+    text = value_text(value)
+    parsed = F.struct(
+        text.alias("_json"),
+        F.coalesce(is_json_object(text), F.lit(False)).alias("_is_object"),
+        F.from_json(text, PAYLOAD_SCHEMA).alias("_p"))
+    return (messages.withColumn("_parsed", F.explode(F.array(parsed)))
+            .select("*", "_parsed._json", "_parsed._is_object", "_parsed._p").drop("_parsed"))
 
 
 def payload_device_key() -> Column:
