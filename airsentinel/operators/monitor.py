@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airsentinel.functions.columns import measurement
 from airsentinel.functions.positions import global_position
+from airsentinel.functions.sequences import BLOCK_SIZE, device_sequence
 from airsentinel.schema import ANOMALY_THRESHOLD, CHART_TAIL, WARMUP_ROWS
 from airsentinel.sources.messages import parse_payload, payload_columns, payload_device_key
 
@@ -28,10 +29,6 @@ def scored_rows(messages: DataFrame) -> DataFrame:
                     *payload_columns()))
 
 
-def _device_window() -> Window:
-    return Window.partitionBy("device_id").orderBy(*ORDER)
-
-
 def flagged(threshold: float = ANOMALY_THRESHOLD) -> Column:
     return F.col("anomaly") >= F.lit(threshold)
 
@@ -41,49 +38,58 @@ def flag_anomalies(rows: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Dat
     return rows.filter(flagged(threshold)).select("offset", "device_id", "measurement", "anomaly")
 
 
-def carry_prediction(rows: DataFrame) -> DataFrame:
+def _sequence(rows: DataFrame, lags: dict[str, tuple[str, int]], block_size: int,
+              position: str = "_t") -> DataFrame:
+    """Rows with their position within the device by offset, and the requested lags."""
+    return device_sequence(rows, "device_id", ORDER, lags, position=position, block_size=block_size)
+
+
+def carry_prediction(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """prediction = the device's previous prediction_next, 0.0 on its first row."""
-    return rows.select("offset", "device_id",
-                       F.lag("prediction_next", 1, 0.0).over(_device_window()).alias("prediction"))
+    seq = _sequence(rows, {"_pn1": ("prediction_next", 1)}, block_size)
+    return seq.select("offset", "device_id",
+                      F.when(F.col("_t") == 0, F.lit(0.0)).otherwise(F.col("_pn1")).alias("prediction"))
 
 
-def forecast_error(rows: DataFrame) -> DataFrame:
+def forecast_error(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The lagged error: |carried prediction - measurement| of the previous row.
 
-    Null on a device's first row and when the previous measurement is not a number.
+    The previous row's carried prediction is the prediction_next of the row before it
+    (0.0 when the previous row is the device's first). Null on a device's first row and
+    when the previous measurement is not a number.
     """
-    w = _device_window()
-    carried = rows.withColumn("_carried", F.lag("prediction_next", 1, 0.0).over(w))
-    return carried.select(
-        "offset", "device_id",
-        F.abs(F.lag("_carried", 1).over(w) - F.lag("measurement", 1).over(w)).alias("error_raw"))
+    seq = _sequence(rows, {"_x1": ("measurement", 1), "_pn2": ("prediction_next", 2)}, block_size)
+    carried = F.when(F.col("_t") == 1, F.lit(0.0)).otherwise(F.col("_pn2"))
+    return seq.select("offset", "device_id",
+                      F.when(F.col("_t") == 0, F.lit(None).cast("double"))
+                      .otherwise(F.abs(carried - F.col("_x1"))).alias("error_raw"))
 
 
-def mask_warmup(rows: DataFrame, warmup: int = WARMUP_ROWS) -> DataFrame:
+def mask_warmup(rows: DataFrame, warmup: int = WARMUP_ROWS, block_size: int = BLOCK_SIZE) -> DataFrame:
     """record_number within the device, and error and anomaly zeroed during warm-up."""
-    numbered = rows.withColumn("record_number", F.row_number().over(_device_window()) - 1)
+    numbered = _sequence(rows, {}, block_size, position="record_number")
     warm = F.col("record_number") < warmup
     return numbered.select(
-        "offset", "device_id", F.col("record_number").cast("long").alias("record_number"),
+        "offset", "device_id", "record_number",
         F.when(warm, F.lit(0.0)).otherwise(F.col("error")).alias("error"),
         F.when(warm, F.lit(0.0)).otherwise(F.col("anomaly")).alias("anomaly"))
 
 
-def aligned_forecast_error(rows: DataFrame, warmup: int = WARMUP_ROWS) -> DataFrame:
+def aligned_forecast_error(rows: DataFrame, warmup: int = WARMUP_ROWS,
+                           block_size: int = BLOCK_SIZE) -> DataFrame:
     """|prediction - measurement| of the row itself; 0.0 during warm-up."""
-    t = F.row_number().over(_device_window()) - 1
-    return rows.select(
+    seq = _sequence(rows, {}, block_size)
+    return seq.select(
         "offset", "device_id",
-        F.when(t < warmup, F.lit(0.0))
+        F.when(F.col("_t") < warmup, F.lit(0.0))
         .otherwise(F.abs(F.col("prediction") - F.col("measurement"))).alias("aligned_error"))
 
 
-def arrival_index(rows: DataFrame) -> DataFrame:
+def arrival_index(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """x: position among all rows by offset; device_record: position within the device."""
     positioned = global_position(rows.select("offset", "partition", "topic", "device_id"), ORDER)
-    return positioned.select(
-        "offset", "device_id", "x",
-        (F.row_number().over(_device_window()) - 1).cast("long").alias("device_record"))
+    return _sequence(positioned, {}, block_size, position="device_record").select(
+        "offset", "device_id", "x", "device_record")
 
 
 def _tail_with_x(rows: DataFrame, size: int) -> DataFrame:
@@ -194,17 +200,16 @@ def top_anomalous_devices(rows: DataFrame, k: int = 10,
     return top.select(rank.cast("int").alias("rank"), "device_id", "flagged")
 
 
-def anomaly_episodes(rows: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+def anomaly_episodes(rows: DataFrame, threshold: float = ANOMALY_THRESHOLD,
+                     block_size: int = BLOCK_SIZE) -> DataFrame:
     """Maximal runs of consecutive flagged rows of a device, in offset order.
 
     A run is identified by (position among all the device's rows) - (position among its
     flagged rows), which is constant within a run.
     """
-    w = _device_window()
-    marked = rows.withColumn("_flag", flagged(threshold)).withColumn("_all", F.row_number().over(w))
-    flags = marked.filter(F.col("_flag"))
-    wf = Window.partitionBy("device_id").orderBy(*ORDER)
-    runs = flags.withColumn("_run", F.col("_all") - F.row_number().over(wf))
+    numbered = _sequence(rows, {}, block_size, position="_all")
+    flags = _sequence(numbered.filter(flagged(threshold)), {}, block_size, position="_flag")
+    runs = flags.withColumn("_run", F.col("_all") - F.col("_flag"))
     return (runs.groupBy("device_id", "_run")
             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                  F.count(F.lit(1)).alias("readings"), F.max("anomaly").alias("max_anomaly"))

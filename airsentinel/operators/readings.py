@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsentinel.functions.columns import device_key, route_partition
@@ -15,6 +15,7 @@ from airsentinel.functions.encoding import (
     season_bits,
     season_centre,
 )
+from airsentinel.functions.sequences import BLOCK_SIZE, device_sequence, running_max_before
 from airsentinel.operators.validation import valid_readings, with_model_inputs
 from airsentinel.schema import RAW_PARTITIONS, SOURCE_COLUMNS
 
@@ -54,7 +55,7 @@ def encode_features(readings: DataFrame) -> DataFrame:
                                         measurement_bucket(F.col("measurement"))).alias("bits"))
 
 
-def anomaly_score(readings: DataFrame) -> DataFrame:
+def anomaly_score(readings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Raw anomaly score |A - P| / |A| with stand-in sets.
 
     A is the reading's input pattern and P the pattern of the device's previous valid
@@ -63,8 +64,8 @@ def anomaly_score(readings: DataFrame) -> DataFrame:
     """
     v = valid_readings(readings).withColumn(
         "_a", feature_bits(season_centre(F.col("event_time")), measurement_bucket(F.col("measurement"))))
-    w = Window.partitionBy("device_id").orderBy("seq")
-    prev = F.coalesce(F.lag("_a").over(w), F.array().cast("array<int>"))
+    v = device_sequence(v, "device_id", ["seq"], {"_prev": ("_a", 1)}, block_size=block_size)
+    prev = F.coalesce(F.col("_prev"), F.array().cast("array<int>"))
     return v.select(
         "seq", "device_id",
         F.when(F.size("_a") == 0, F.lit(0.0))
@@ -104,12 +105,12 @@ def daily_device_stats(readings: DataFrame) -> DataFrame:
         F.avg("measurement").alias("mean_value"))
 
 
-def out_of_order_readings(readings: DataFrame) -> DataFrame:
+def out_of_order_readings(readings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Valid readings older than the newest valid reading of the device that arrived before."""
-    v = valid_readings(readings)
-    before = Window.partitionBy("device_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    return (v.select("seq", "device_id", "event_time", F.max("event_time").over(before).alias("prior_max_time"))
-            .filter(F.col("event_time") < F.col("prior_max_time")))
+    v = valid_readings(readings).select("seq", "device_id", "event_time")
+    return (running_max_before(v, "device_id", "seq", "event_time", "prior_max_time", block_size)
+            .filter(F.col("event_time") < F.col("prior_max_time"))
+            .select("seq", "device_id", "event_time", "prior_max_time"))
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
