@@ -99,12 +99,19 @@ def _initial_pooler(s: HtmSettings) -> tuple[np.ndarray, np.ndarray]:
     return perms, potential
 
 
-def _runs(bits: np.ndarray) -> list[tuple[int, int]]:
-    """Split sorted bit indices into runs of consecutive values, as [start, stop) pairs."""
-    breaks = np.nonzero(np.diff(bits) != 1)[0]
-    starts = np.concatenate([[0], breaks + 1])
-    stops = np.concatenate([breaks + 1, [bits.size]])
-    return [(int(bits[a]), int(bits[b - 1]) + 1) for a, b in zip(starts, stops)]
+def input_runs(s: HtmSettings, bucket: int, centre: int) -> list[tuple[int, int]]:
+    """The active input bits of `input_bits` as [start, stop) runs: the season run (split
+    in two where it wraps around the ring) and the measurement run."""
+    half = s.season_width // 2
+    lo, hi = centre - half, centre + half + 1
+    if lo < 0:
+        runs = [(0, hi), (lo + s.season_bits, s.season_bits)]
+    elif hi > s.season_bits:
+        runs = [(lo, s.season_bits), (0, hi - s.season_bits)]
+    else:
+        runs = [(lo, hi)]
+    start = s.season_bits + bucket
+    return runs + [(start, start + s.measurement_width)]
 
 
 class SpatialPooler:
@@ -115,30 +122,33 @@ class SpatialPooler:
     def __init__(self, s: HtmSettings):
         self.s = s
         init, self.potential = _initial_pooler(s)
+        self.potential_i16 = self.potential.astype(np.int16)
+        self._tiebreak = np.arange(s.columns - 1, -1, -1, dtype=np.int64)
         self.perm = init.copy()
+        self.prefix = np.zeros((s.columns, s.input_size + 1), dtype=np.int16)
         self._refresh(np.arange(s.columns))
 
     def _refresh(self, cols: np.ndarray) -> None:
-        if not hasattr(self, "prefix"):
-            self.prefix = np.zeros((self.s.input_size + 1, self.s.columns), dtype=np.int16)
-        connected = self.perm[cols] >= self.s.sp_connected
-        self.prefix[1:, cols] = np.cumsum(connected, axis=1, dtype=np.int16).T
+        """Recompute the prefix sums of connected synapses of columns `cols`."""
+        self.prefix[cols, 1:] = np.cumsum(self.perm[cols] >= self.s.sp_connected, axis=1, dtype=np.int16)
 
-    def compute(self, bits: np.ndarray) -> np.ndarray:
+    def compute(self, runs: list[tuple[int, int]]) -> np.ndarray:
+        """Winning columns (sorted) for the input bits given as [start, stop) runs."""
         s = self.s
-        overlap = np.zeros(s.columns, dtype=np.int32)
-        for a, b in _runs(bits):
-            overlap += self.prefix[b]
-            overlap -= self.prefix[a]
+        overlap = np.zeros(s.columns, dtype=np.int64)
+        delta = np.full(s.input_size, -s.sp_decrement, dtype=np.int16)
+        for a, b in runs:
+            overlap += self.prefix[:, b]
+            overlap -= self.prefix[:, a]
+            delta[a:b] = s.sp_increment
         # Highest overlap wins; ties go to the lower column index.
-        key = overlap.astype(np.int64) * s.columns + (s.columns - 1 - np.arange(s.columns))
-        winners = np.sort(np.argpartition(-key, s.active_columns)[: s.active_columns])
-        active = np.zeros(s.input_size, dtype=bool)
-        active[bits] = True
-        sub = self.perm[winners].astype(np.int32)
-        delta = np.where(active[None, :], s.sp_increment, -s.sp_decrement)
-        sub = np.where(self.potential[winners], np.clip(sub + delta, 0, s.sp_max), sub)
-        self.perm[winners] = sub.astype(np.int16)
+        overlap *= s.columns
+        overlap += self._tiebreak
+        winners = np.sort(np.argpartition(overlap, -s.active_columns)[-s.active_columns:])
+        sub = self.perm[winners]
+        sub += delta * self.potential_i16[winners]
+        np.clip(sub, 0, s.sp_max, out=sub)
+        self.perm[winners] = sub
         self._refresh(winners)
         return winners
 
@@ -233,11 +243,12 @@ class TemporalMemory:
             return
         s = self.s
         pre = self.syn_pre[segs]
-        valid = pre >= 0
-        hit = prev_mask[np.where(valid, pre, 0)] & valid
-        perm = self.syn_perm[segs].astype(np.int32)
-        perm = np.where(hit, perm + s.tm_increment, np.where(valid, perm - s.tm_decrement, perm))
-        self.syn_perm[segs] = np.clip(perm, 0, s.tm_max).astype(np.int16)
+        # prev_mask has one extra False entry at the end, which empty slots (-1) read.
+        delta = np.where(prev_mask[pre], s.tm_increment, -s.tm_decrement).astype(np.int16)
+        delta[pre < 0] = 0
+        perm = self.syn_perm[segs] + delta
+        np.clip(perm, 0, s.tm_max, out=perm)
+        self.syn_perm[segs] = perm
 
     def _grow(self, segs: np.ndarray, desired: np.ndarray, candidates: np.ndarray) -> None:
         """Grow synapses from a random choice of `candidates` (sorted, unique cells) on each
@@ -247,11 +258,14 @@ class TemporalMemory:
         s = self.s
         k, m = segs.size, candidates.size
         pre = self.syn_pre[segs]
-        pos = np.minimum(np.searchsorted(candidates, pre), m - 1)
-        hit = (pre >= 0) & (candidates[pos] == pre)
+        # Index of each presynaptic cell among the candidates (-1: not one); the extra
+        # last entry serves empty slots (-1).
+        where = np.full(s.cells + 1, -1, dtype=np.int64)
+        where[candidates] = np.arange(m)
+        pos = where[pre]
         present = np.zeros((k, m), dtype=bool)
-        rows_hit = np.nonzero(hit)
-        present[rows_hit[0], pos[rows_hit]] = True
+        rows_hit, cols_hit = np.nonzero(pos >= 0)
+        present[rows_hit, pos[rows_hit, cols_hit]] = True
         free = s.max_synapses_per_segment - self.syn_used[segs]
         n = np.minimum(np.clip(desired, 0, None), np.minimum(free, m - present.sum(axis=1)))
         keys = self.rng.random((k, m))
@@ -269,7 +283,7 @@ class TemporalMemory:
         self.pending_pre.append(chosen.astype(np.int64))
         self.pending_ids.append(target.astype(np.int64) * s.max_synapses_per_segment + slot)
         self.pending_n += rows.size
-        if self.pending_n > max(20000, self.index_ids.size // 4):
+        if self.pending_n > max(4096, self.index_ids.size // 16):
             self._rebuild_index()
 
     def _new_segments(self, cells: np.ndarray) -> np.ndarray:
@@ -328,7 +342,7 @@ class TemporalMemory:
         winners = np.unique(np.concatenate([
             pred_cells, self.seg_cell[best].astype(np.int64), fresh_winners])).astype(np.int64)
 
-        prev_mask = np.zeros(s.cells, dtype=bool)
+        prev_mask = np.zeros(s.cells + 1, dtype=bool)
         prev_mask[self.prev_active] = True
         learning = np.concatenate([learn_pred, best]).astype(np.int64)
         self._reinforce(learning, prev_mask)
@@ -436,7 +450,7 @@ class HtmModel:
     def step_detail(self, bucket: int, centre: int, value: float) -> tuple[float, float, dict]:
         """One step, also returning the stages' outputs: active columns, active cells and
         the columns predicted for the next step."""
-        columns = self.sp.compute(input_bits(self.s, bucket, centre))
+        columns = self.sp.compute(input_runs(self.s, bucket, centre))
         cells, score = self.tm.compute(columns)
         forecast = self.clf.compute(cells, bucket, value)
         detail = {"columns": columns, "active_cells": cells,
