@@ -256,6 +256,11 @@ class TemporalMemory:
         if segs.size == 0 or candidates.size == 0:
             return
         s = self.s
+        # Only segments that want more synapses and have room for them take part.
+        wants = (desired > 0) & (self.syn_used[segs] < s.max_synapses_per_segment)
+        segs, desired = segs[wants], desired[wants]
+        if segs.size == 0:
+            return
         k, m = segs.size, candidates.size
         pre = self.syn_pre[segs]
         # Index of each presynaptic cell among the candidates (-1: not one); the extra

@@ -20,6 +20,10 @@ def build_session(master: str | None = None, app_name: str = "airsentinel",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Per-device models in streaming state are large; RocksDB keeps them off the
+               # JVM heap and checkpoints only changed files.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
