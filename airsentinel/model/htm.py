@@ -115,9 +115,10 @@ def input_runs(s: HtmSettings, bucket: int, centre: int) -> list[tuple[int, int]
 
 
 class SpatialPooler:
-    """Columns x inputs permanences. Encodings set a few runs of consecutive bits, so a
-    column's overlap is read from per-column prefix sums of connected synapses, which are
-    refreshed only for the columns that learned."""
+    """Permanences per column (columns x inputs) for learning, and the connected synapses
+    per input bit (inputs x columns) for overlaps. Encodings set a few runs of consecutive
+    bits, so a step sums a few contiguous row blocks; learning changes the connected
+    matrix only where a permanence crosses the threshold, which is rare."""
 
     def __init__(self, s: HtmSettings):
         self.s = s
@@ -125,12 +126,10 @@ class SpatialPooler:
         self.potential_i16 = self.potential.astype(np.int16)
         self._tiebreak = np.arange(s.columns - 1, -1, -1, dtype=np.int64)
         self.perm = init.copy()
-        self.prefix = np.zeros((s.columns, s.input_size + 1), dtype=np.int16)
-        self._refresh(np.arange(s.columns))
+        self._connect()
 
-    def _refresh(self, cols: np.ndarray) -> None:
-        """Recompute the prefix sums of connected synapses of columns `cols`."""
-        self.prefix[cols, 1:] = np.cumsum(self.perm[cols] >= self.s.sp_connected, axis=1, dtype=np.int16)
+    def _connect(self) -> None:
+        self.connected = np.ascontiguousarray((self.perm >= self.s.sp_connected).T).astype(np.uint8)
 
     def compute(self, runs: list[tuple[int, int]]) -> np.ndarray:
         """Winning columns (sorted) for the input bits given as [start, stop) runs."""
@@ -138,18 +137,21 @@ class SpatialPooler:
         overlap = np.zeros(s.columns, dtype=np.int64)
         delta = np.full(s.input_size, -s.sp_decrement, dtype=np.int16)
         for a, b in runs:
-            overlap += self.prefix[:, b]
-            overlap -= self.prefix[:, a]
+            overlap += self.connected[a:b].sum(axis=0, dtype=np.int64)
             delta[a:b] = s.sp_increment
         # Highest overlap wins; ties go to the lower column index.
         overlap *= s.columns
         overlap += self._tiebreak
         winners = np.sort(np.argpartition(overlap, -s.active_columns)[-s.active_columns:])
         sub = self.perm[winners]
+        before = sub >= s.sp_connected
         sub += delta * self.potential_i16[winners]
         np.clip(sub, 0, s.sp_max, out=sub)
         self.perm[winners] = sub
-        self._refresh(winners)
+        after = sub >= s.sp_connected
+        rows, bits = np.nonzero(before != after)
+        if rows.size:
+            self.connected[bits, winners[rows]] = after[rows, bits]
         return winners
 
     def state(self) -> dict:
@@ -159,7 +161,7 @@ class SpatialPooler:
     def load(self, arrays: dict) -> None:
         init, _ = _initial_pooler(self.s)
         self.perm = (init + arrays["sp_delta"]).astype(np.int16)
-        self._refresh(np.arange(self.s.columns))
+        self._connect()
 
 
 class TemporalMemory:
