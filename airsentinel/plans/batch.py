@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airsentinel.model.base import ModelSpec
 from airsentinel.operators import monitor, readings as R, topics
-from airsentinel.operators.scoring import score_devices, trace_devices
+from airsentinel.operators.scoring import model_state_sizes, score_devices, trace_devices
 from airsentinel.plans.publish import lines_to_messages
 from airsentinel.operators.validation import model_inputs as _model_inputs
 from airsentinel.operators.validation import reject_summary as _reject_summary
@@ -301,3 +301,9 @@ def forecast_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classifier per device: the most probable next measurement after each reading."""
     return _trace(spark, tables_dir).select("seq", "device_id", "measurement", "forecast")
 
+
+
+def model_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: rows of its stored history and the bytes of its model state after them."""
+    valid = valid_readings(read_table(spark, tables_dir, "readings"))
+    return model_state_sizes(valid, order=("seq",))

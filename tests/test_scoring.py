@@ -107,3 +107,14 @@ def test_last_value_stream_restart_equals_one_run(spark, scratch):
         two = run_detector(spark, read_message_stream(spark, f"{twice}/landing/drop-*/*.parquet"),
                            f"{twice}/detector", spec)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
+
+
+def test_model_state_size_counts_rows_per_device(spark):
+    from airsentinel.operators.scoring import model_state_sizes
+
+    df = _valid(spark, _messages())
+    got = {r.device_id: (r.rows, r.state_bytes) for r in
+           model_state_sizes(df, order=("timestamp", "topic", "partition", "offset")).collect()}
+    counts = {r.device_id: r["count"] for r in df.groupBy("device_id").count().collect()}
+    assert {d: n for d, (n, _) in got.items()} == counts
+    assert all(size > 1000 for _, size in got.values())
