@@ -114,6 +114,21 @@ def input_runs(s: HtmSettings, bucket: int, centre: int) -> list[tuple[int, int]
     return runs + [(start, start + s.measurement_width)]
 
 
+def _sorted_unique(a: np.ndarray) -> np.ndarray:
+    """np.unique for the small arrays of one step, without its general-purpose overhead."""
+    a = np.sort(a)
+    if a.size > 1:
+        a = a[np.concatenate(([True], a[1:] != a[:-1]))]
+    return a
+
+
+def _group_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    """Index of the first entry of each run of equal keys in a sorted array."""
+    if sorted_keys.size == 0:
+        return np.zeros(0, dtype=np.int64)
+    return np.flatnonzero(np.concatenate(([True], sorted_keys[1:] != sorted_keys[:-1])))
+
+
 class SpatialPooler:
     """Permanences per column (columns x inputs) for learning, and the connected synapses
     per input bit (inputs x columns) for overlaps. Encodings set a few runs of consecutive
@@ -137,7 +152,8 @@ class SpatialPooler:
         overlap = np.zeros(s.columns, dtype=np.int64)
         delta = np.full(s.input_size, -s.sp_decrement, dtype=np.int16)
         for a, b in runs:
-            overlap += self.connected[a:b].sum(axis=0, dtype=np.int64)
+            # At most one count per active bit, so 16-bit sums are exact and much faster.
+            overlap += self.connected[a:b].sum(axis=0, dtype=np.uint16)
             delta[a:b] = s.sp_increment
         # Highest overlap wins; ties go to the lower column index.
         overlap *= s.columns
@@ -205,6 +221,20 @@ class TemporalMemory:
         self.pending_ids: list[np.ndarray] = []
         self.pending_n = 0
 
+    def _merge_pending(self) -> None:
+        """Move the synapses grown since the last merge into the index. Synapses are only
+        ever added, so each new one is inserted at the end of its presynaptic cell's range:
+        one linear pass instead of re-sorting the whole index."""
+        pre = np.concatenate(self.pending_pre)
+        ids = np.concatenate(self.pending_ids)
+        order = np.argsort(pre, kind="stable")
+        pre, ids = pre[order], ids[order]
+        self.index_ids = np.insert(self.index_ids, self.index_ptr[pre + 1], ids)
+        added = np.bincount(pre, minlength=self.s.cells)
+        self.index_ptr[1:] += np.cumsum(added)
+        self.pending_pre, self.pending_ids = [], []
+        self.pending_n = 0
+
     def _synapses_of(self, cells: np.ndarray) -> np.ndarray:
         starts = self.index_ptr[cells]
         lens = self.index_ptr[cells + 1] - starts
@@ -230,7 +260,8 @@ class TemporalMemory:
         perm = self.syn_perm.reshape(-1)[ids]
         seg = ids // s.max_synapses_per_segment
         n = max(self.nseg, 1)
-        act = np.bincount(seg[perm >= s.tm_connected], minlength=n)
+        # Weighted counts avoid a branchy boolean selection of the connected synapses.
+        act = np.bincount(seg, weights=perm >= s.tm_connected, minlength=n)
         pot = np.bincount(seg[perm > 0], minlength=n)
         self.active_segments = np.nonzero(act >= s.activation_threshold)[0]
         self.matching_segments = np.nonzero(pot >= s.matching_threshold)[0]
@@ -290,8 +321,8 @@ class TemporalMemory:
         self.pending_pre.append(chosen.astype(np.int64))
         self.pending_ids.append(target.astype(np.int64) * s.max_synapses_per_segment + slot)
         self.pending_n += rows.size
-        if self.pending_n > max(4096, self.index_ids.size // 16):
-            self._rebuild_index()
+        if self.pending_n > 2048:
+            self._merge_pending()
 
     def _new_segments(self, cells: np.ndarray) -> np.ndarray:
         cells = cells[self.cell_segments[cells] < self.s.max_segments_per_cell]
@@ -318,7 +349,7 @@ class TemporalMemory:
         col_mask[columns] = True
         act_seg = self.active_segments
         learn_pred = act_seg[col_mask[self.seg_cell[act_seg] // cpc]]
-        pred_cells = np.unique(self.seg_cell[learn_pred]).astype(np.int64)
+        pred_cells = _sorted_unique(self.seg_cell[learn_pred]).astype(np.int64)
         has_pred = np.zeros(s.columns, dtype=bool)
         has_pred[pred_cells // cpc] = True
         burst_cols = columns[~has_pred[columns]]
@@ -333,7 +364,7 @@ class TemporalMemory:
             ccol = self.seg_cell[cand] // cpc
             order = np.lexsort((cand, -self.potential_counts[cand], ccol))
             cand, ccol = cand[order], ccol[order]
-            _, first = np.unique(ccol, return_index=True)
+            first = _group_starts(ccol)
             best, best_cols = cand[first], ccol[first]
         else:
             best = np.zeros(0, dtype=np.int64)
@@ -346,7 +377,7 @@ class TemporalMemory:
             fresh_winners = fresh_cells[np.arange(fresh_cols.size), pick]
         else:
             fresh_winners = np.zeros(0, dtype=np.int64)
-        winners = np.unique(np.concatenate([
+        winners = _sorted_unique(np.concatenate([
             pred_cells, self.seg_cell[best].astype(np.int64), fresh_winners])).astype(np.int64)
 
         prev_mask = np.zeros(s.cells + 1, dtype=bool)
@@ -399,6 +430,9 @@ class Classifier:
         self.seen = np.zeros(s.buckets, dtype=bool)
         self.prev_cells = np.zeros(0, dtype=np.int64)
         self.has_prev = False
+        # Summed weights of prev_cells: the weights do not change between the step that
+        # sums them for its forecast and the next step's update, so the sum is reused.
+        self.prev_sum: np.ndarray | None = None
 
     @staticmethod
     def _softmax(x: np.ndarray) -> np.ndarray:
@@ -408,7 +442,9 @@ class Classifier:
     def compute(self, cells: np.ndarray, bucket: int, value: float) -> float:
         s = self.s
         if self.has_prev and self.prev_cells.size:
-            p = self._softmax(self.weights[self.prev_cells].sum(axis=0, dtype=np.float64))
+            if self.prev_sum is None:
+                self.prev_sum = self.weights[self.prev_cells].sum(axis=0, dtype=np.float64)
+            p = self._softmax(self.prev_sum)
             err = -p
             err[bucket] += 1.0
             self.weights[self.prev_cells] += (s.learning_rate * err).astype(np.float32)
@@ -417,8 +453,10 @@ class Classifier:
         else:
             self.values[bucket] = value
             self.seen[bucket] = True
-        act = self.weights[cells].sum(axis=0, dtype=np.float64)
+        total = self.weights[cells].sum(axis=0, dtype=np.float64)
+        act = total.copy()
         act[~self.seen] = -np.inf
+        self.prev_sum = total
         self.prev_cells = cells
         self.has_prev = True
         return float(self.values[int(np.argmax(act))])
@@ -436,6 +474,7 @@ class Classifier:
         self.seen = a["clf_seen"].astype(bool)
         self.prev_cells = a["clf_prev"].astype(np.int64)
         self.has_prev = bool(a["clf_has_prev"][0])
+        self.prev_sum = None
 
 
 class HtmModel:
