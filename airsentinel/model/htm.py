@@ -23,11 +23,39 @@ from __future__ import annotations
 
 import io
 import json
+import zlib
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 import numpy as np
 
+try:
+    import zstandard
+except ImportError:
+    zstandard = None
+
+# First byte of a model's byte form: how the arrays after it are compressed.
+_ZSTD, _DEFLATE = b"Z", b"D"
+
+
+def _compress(raw: bytes) -> bytes:
+    """Streaming state is rewritten for every device a micro-batch touches, so the codec
+    favours speed: zstd at level 3 (zlib at level 1 where zstd is not installed)."""
+    if zstandard is not None:
+        return _ZSTD + zstandard.ZstdCompressor(level=3).compress(raw)
+    return _DEFLATE + zlib.compress(raw, 1)
+
+
+def _decompress(blob: bytes) -> bytes:
+    codec, body = blob[:1], blob[1:]
+    if codec == _ZSTD:
+        if zstandard is None:
+            raise RuntimeError("this model state is zstd-compressed; install zstandard to read it")
+        return zstandard.ZstdDecompressor().decompress(body)
+    if codec == _DEFLATE:
+        return zlib.decompress(body)
+    raise ValueError("not a model state")
+
 
 @dataclass(frozen=True)
 class HtmSettings:
@@ -214,7 +242,9 @@ class TemporalMemory:
         flat_pre = self.syn_pre[: self.nseg].reshape(-1)
         ids = np.nonzero(flat_pre >= 0)[0]
         pre = flat_pre[ids]
-        order = np.argsort(pre, kind="stable")
+        # Cell ids fit in 16 bits for the usual sizes, where NumPy's stable sort is a radix sort.
+        keys = pre.astype(np.uint16) if self.s.cells <= 1 << 16 else pre
+        order = np.argsort(keys, kind="stable")
         self.index_ids = ids[order].astype(np.int64)
         self.index_ptr = np.searchsorted(pre[order], np.arange(self.s.cells + 1)).astype(np.int64)
         self.pending_pre: list[np.ndarray] = []
@@ -508,12 +538,12 @@ class HtmModel:
         meta = {"settings": asdict(self.s), "rng": self.rng.bit_generator.state}
         arrays["meta"] = np.frombuffer(json.dumps(meta).encode(), dtype=np.uint8)
         buf = io.BytesIO()
-        np.savez_compressed(buf, **arrays)
-        return buf.getvalue()
+        np.savez(buf, **arrays)
+        return _compress(buf.getvalue())
 
     @classmethod
     def from_bytes(cls, blob: bytes) -> "HtmModel":
-        with np.load(io.BytesIO(blob)) as z:
+        with np.load(io.BytesIO(_decompress(blob))) as z:
             arrays = {k: z[k] for k in z.files}
         meta = json.loads(arrays.pop("meta").tobytes().decode())
         model = cls(HtmSettings(**meta["settings"]))
