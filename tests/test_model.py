@@ -56,6 +56,54 @@ def test_state_round_trip_continues_identically():
         assert a.step(_bucket(x), 31, float(x)) == b.step(_bucket(x), 31, float(x))
 
 
+def _noisy_steps(model, n, seed=3):
+    rng = np.random.default_rng(seed)
+    for x in np.abs(rng.normal(0.05, 0.03, n)):
+        model.step(_bucket(float(x)), int(rng.integers(0, 124)), float(x))
+
+
+def test_synapse_index_matches_a_full_scan():
+    """The presynaptic index, kept up to date by merges, lists exactly the synapses a full
+    scan of the segment table finds for each cell."""
+    m = HtmModel()
+    _noisy_steps(m, 400)
+    tm = m.tm
+    assert tm.index_ids.size > 2048          # several merges have happened
+    flat = tm.syn_pre[: tm.nseg].reshape(-1)
+    for cell in range(0, tm.s.cells, 7):
+        want = np.flatnonzero(flat == cell)
+        got = np.sort(tm._synapses_of(np.array([cell], dtype=np.int64)))
+        assert np.array_equal(got, want), cell
+
+
+def test_classifier_reuses_the_sum_it_would_recompute():
+    m = HtmModel()
+    _noisy_steps(m, 150)
+    clf = m.clf
+    fresh = clf.weights[clf.prev_cells].sum(axis=0, dtype=np.float64)
+    assert np.array_equal(clf.prev_sum, fresh)
+
+
+@pytest.mark.parametrize("codec", ["zstd", "zlib"])
+def test_state_codecs_round_trip(monkeypatch, codec):
+    import airsentinel.model.htm as htm
+    if codec == "zlib":
+        monkeypatch.setattr(htm, "zstandard", None)
+    a = HtmModel()
+    _noisy_steps(a, 120)
+    blob = a.to_bytes()
+    assert blob[:1] == (b"Z" if codec == "zstd" else b"D")
+    b = HtmModel.from_bytes(blob)
+    rng = np.random.default_rng(9)
+    for x in np.abs(rng.normal(0.05, 0.03, 40)):
+        assert a.step(_bucket(float(x)), 60, float(x)) == b.step(_bucket(float(x)), 60, float(x))
+
+
+def test_model_state_rejects_unknown_bytes():
+    with pytest.raises(ValueError):
+        HtmModel.from_bytes(b"X" + b"\0" * 16)
+
+
 @pytest.mark.parametrize("kind", ["htm", "last_value"])
 def test_output_laws(kind):
     spec = ModelSpec(kind=kind)
