@@ -65,26 +65,41 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session's executors.
 
     Jobs that run Python on executors (the per-device models) need the package there. It
-    is zipped once per Spark application and added with `addPyFile`, which Spark copies
-    to every executor; a package already installed on the executors is simply shadowed
-    by the same code.
+    is zipped in memory once per Spark application, written to a new folder under the
+    shared checkpoint folder and added with `addPyFile`, which Spark copies to every
+    executor; a package already installed on the executors is simply shadowed by the
+    same code.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="airsentinel-pyfiles-")
-    archive = os.path.join(folder, "airsentinel.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, dirs, files in os.walk(root):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for f in files:
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for f in sorted(files):
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.join("airsentinel", os.path.relpath(full, root)))
+    archive = f"{work_folder(spark, 'pyfiles')}/airsentinel.zip"
+    _write_bytes(spark, archive, buf.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write `data` to `path` on any file system Hadoop can reach (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
