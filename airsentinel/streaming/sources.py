@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 
 from airsentinel.schema import MESSAGE_SCHEMA, RAW_TOPICS
 
+# Default bounds of one micro-batch. The detector gathers a device's rows of a batch in
+# one group, so a backlog (a first start, a restart after an outage) must arrive in
+# bounded batches even when one device holds most of it.
+MAX_OFFSETS_PER_TRIGGER = "500000"
+MAX_FILES_PER_TRIGGER = "100"
+
 
 def read_message_stream(spark: SparkSession, source: str, topics: str = RAW_TOPICS,
                         fmt: str = "parquet", starting_offsets: str = "latest",
@@ -19,20 +25,23 @@ def read_message_stream(spark: SparkSession, source: str, topics: str = RAW_TOPI
     """Stream of messages from the comma-separated `topics`.
 
     fmt="kafka": `source` is the bootstrap server list; the subscription and the starting
-    offsets are passed to the Kafka source, and `maxOffsetsPerTrigger` in `options` bounds
-    a micro-batch. Any other format reads files of Kafka-shaped rows landing under
-    `source` (`maxFilesPerTrigger` bounds a micro-batch) and keeps the subscribed topics.
+    offsets are passed to the Kafka source, and `maxOffsetsPerTrigger` bounds a
+    micro-batch (`MAX_OFFSETS_PER_TRIGGER` unless `options` sets it). Any other format
+    reads files of Kafka-shaped rows landing under `source` (`maxFilesPerTrigger`,
+    default `MAX_FILES_PER_TRIGGER`, bounds a micro-batch) and keeps the subscribed topics.
     """
     wanted = [t.strip() for t in topics.split(",") if t.strip()]
     if fmt == "kafka":
+        opts = {"maxOffsetsPerTrigger": MAX_OFFSETS_PER_TRIGGER, **(options or {})}
         stream = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source)
                   .option("subscribe", ",".join(wanted))
                   .option("startingOffsets", starting_offsets)
-                  .options(**(options or {}))
+                  .options(**opts)
                   .load())
         return stream.select("key", "value", "topic", "partition", "offset",
                              F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
+    opts = {"maxFilesPerTrigger": MAX_FILES_PER_TRIGGER, **(options or {})}
     stream = (spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
-              .options(**(options or {})).load(source))
+              .options(**opts).load(source))
     return stream.filter(F.col("topic").isin(wanted))
