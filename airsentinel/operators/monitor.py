@@ -101,7 +101,7 @@ def _tail_with_x(rows: DataFrame, size: int) -> DataFrame:
     total = rows.count()
     tail = rows.orderBy(*[F.col(c).desc() for c in ORDER]).limit(size)
     newest_first = Window.orderBy(*[F.col(c).desc() for c in ORDER])
-    return tail.withColumn("x", F.lit(total) - F.row_number().over(newest_first))
+    return tail.withColumn("x", F.lit(total).cast("long") - F.row_number().over(newest_first))
 
 
 def recent_readings(rows: DataFrame, size: int = CHART_TAIL) -> DataFrame:

@@ -175,7 +175,7 @@ def start_chart_tail(messages: DataFrame, table: str, checkpoint: str, size: int
         newest = Window.orderBy(F.col("offset").desc(), F.col("partition").desc(), F.col("topic").desc())
         top = (rows.orderBy(F.col("offset").desc(), F.col("partition").desc(), F.col("topic").desc())
                .limit(size)
-               .withColumn("x", F.lit(prev_total + count) - F.row_number().over(newest)))
+               .withColumn("x", F.lit(prev_total + count).cast("long") - F.row_number().over(newest)))
         merged = top if prev_tail is None else prev_tail.unionByName(top)
         tail = merged.orderBy(F.col("x").desc()).limit(size)
         (tail.withColumn("total", F.lit(prev_total + count).cast("long"))

@@ -29,6 +29,8 @@ def test_chart_tail_keeps_501(spark, n, kept):
         F.col("id").alias("offset"), F.lit(0).alias("partition"), F.lit("t").alias("topic"),
         F.lit("d").alias("device_id"), F.lit(0.01).alias("measurement"), F.lit(0.0).alias("prediction"),
         F.lit(0.0).alias("error"), F.when(F.col("id") == 0, 0.9).otherwise(0.7).alias("anomaly"))
+    assert dict(monitor.recent_readings(rows).dtypes)["x"] == "bigint"
+    assert dict(monitor.recent_anomalies(rows).dtypes)["x"] == "bigint"
     tail = monitor.recent_readings(rows).toPandas()
     assert len(tail) == kept and tail["x"].max() == n - 1 and tail["x"].min() == n - kept
     flagged = monitor.recent_anomalies(rows).toPandas()
