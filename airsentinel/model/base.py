@@ -35,9 +35,10 @@ class ModelSpec:
     error_mode: str = "lagged"
     settings: HtmSettings | None = None
 
-    def create(self):
+    def create(self, track_predictions: bool = False):
+        """A fresh model; `track_predictions` (HTM only) keeps all predicted columns."""
         if self.kind == "htm":
-            return HtmModel(self.settings)
+            return HtmModel(self.settings, track_predictions)
         return _MODELS[self.kind]()
 
     def load(self, blob: bytes):

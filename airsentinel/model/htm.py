@@ -209,19 +209,73 @@ class SpatialPooler:
 
 
 class TemporalMemory:
-    """Cells, segments and synapses in flat arrays, with an index from presynaptic cell
-    to synapse so that each step touches only the synapses of active cells."""
+    """Cells, segments and synapses in flat arrays, and a table of each cell's segments.
+
+    A step needs segment activity only on the cells of its own active columns: whether a
+    column was predicted, which segments learn, and the best matching segment of a
+    bursting column. So each step counts, for just those segments, their synapses to the
+    previous step's active cells. With `track_predictions`, the model instead keeps an
+    index from presynaptic cell to synapse and computes after each step the activity of
+    every segment, which gives all predicted columns for the next step; both ways give
+    the same results.
+    """
 
-    def __init__(self, s: HtmSettings, rng: np.random.Generator):
+    def __init__(self, s: HtmSettings, rng: np.random.Generator, track_predictions: bool = False):
         self.s = s
         self.rng = rng
+        self.track = track_predictions
         self.nseg = 0
         self._alloc(256)
         self.cell_segments = np.zeros(s.cells, dtype=np.int32)
+        self.cell_table = np.full((s.cells, 8), -1, dtype=np.int32)
         self.prev_active = np.zeros(0, dtype=np.int64)
         self.prev_winners = np.zeros(0, dtype=np.int64)
-        self._rebuild_index()
-        self._compute_activity(self.prev_active)
+        if self.track:
+            self._rebuild_index()
+            self._compute_activity(self.prev_active)
+
+    def _build_cell_table(self) -> None:
+        """Each cell's segment ids in creation order, one row per cell (-1: empty slot)."""
+        n = self.nseg
+        width = max(8, int(self.cell_segments.max()) if n else 0)
+        table = np.full((self.s.cells, width), -1, dtype=np.int32)
+        if n:
+            cells = self.seg_cell[:n]
+            keys = cells.astype(np.uint16) if self.s.cells <= 1 << 16 else cells
+            order = np.argsort(keys, kind="stable")
+            by_cell = cells[order]
+            slot = np.arange(n) - np.searchsorted(by_cell, by_cell, side="left")
+            table[by_cell, slot] = order
+        self.cell_table = table
+
+    def _column_activity(self, columns: np.ndarray, prev_mask: np.ndarray):
+        """Segments on the cells of `columns` (ascending ids), with their counts of
+        connected and of potential synapses to the previous active cells."""
+        cpc = self.s.cells_per_column
+        cells = (columns[:, None] * cpc + np.arange(cpc)).reshape(-1)
+        counts = self.cell_segments[cells]
+        width = int(counts.max()) if counts.size else 0
+        if width == 0:
+            empty = np.zeros(0, dtype=np.int64)
+            return empty, empty, empty
+        block = self.cell_table[cells, :width]
+        segs = np.sort(block[np.arange(width)[None, :] < counts[:, None]]).astype(np.int64)
+        live = prev_mask[self.syn_pre[segs]]
+        perm = self.syn_perm[segs]
+        act = np.count_nonzero((perm >= self.s.tm_connected) & live, axis=1)
+        pot = np.count_nonzero((perm > 0) & live, axis=1)
+        return segs, act, pot
+
+    def predicted(self) -> np.ndarray:
+        """Columns predicted for the next step: those with an active segment."""
+        if self.track:
+            return self.predicted_columns
+        s, n = self.s, self.nseg
+        prev_mask = np.zeros(s.cells + 1, dtype=bool)
+        prev_mask[self.prev_active] = True
+        act = np.count_nonzero((self.syn_perm[:n] >= s.tm_connected) & prev_mask[self.syn_pre[:n]], axis=1)
+        return _sorted_unique(self.seg_cell[:n][act >= s.activation_threshold] // s.cells_per_column
+                              ).astype(np.int64)
 
     # storage -------------------------------------------------------------------------
     def _alloc(self, cap: int) -> None:
@@ -348,11 +402,12 @@ class TemporalMemory:
         self.syn_pre[target, slot] = chosen
         self.syn_perm[target, slot] = s.tm_initial
         self.syn_used[segs] += n.astype(np.int32)
-        self.pending_pre.append(chosen.astype(np.int64))
-        self.pending_ids.append(target.astype(np.int64) * s.max_synapses_per_segment + slot)
-        self.pending_n += rows.size
-        if self.pending_n > 2048:
-            self._merge_pending()
+        if self.track:
+            self.pending_pre.append(chosen.astype(np.int64))
+            self.pending_ids.append(target.astype(np.int64) * s.max_synapses_per_segment + slot)
+            self.pending_n += rows.size
+            if self.pending_n > 2048:
+                self._merge_pending()
 
     def _new_segments(self, cells: np.ndarray) -> np.ndarray:
         cells = cells[self.cell_segments[cells] < self.s.max_segments_per_cell]
@@ -362,6 +417,13 @@ class TemporalMemory:
         if need > self.seg_cell.size:
             self._alloc(max(need, 2 * self.seg_cell.size))
         ids = np.arange(self.nseg, need, dtype=np.int64)
+        slot = self.cell_segments[cells]
+        width = self.cell_table.shape[1]
+        if int(slot.max()) >= width:
+            wider = np.full((self.s.cells, min(2 * width, self.s.max_segments_per_cell)), -1, dtype=np.int32)
+            wider[:, :width] = self.cell_table
+            self.cell_table = wider
+        self.cell_table[cells, slot] = ids
         self.seg_cell[ids] = cells
         self.cell_segments[cells] += 1
         self.nseg = need
@@ -372,13 +434,26 @@ class TemporalMemory:
         """Activate `columns` (sorted), learn, and predict. Returns (active cells, score)."""
         s = self.s
         cpc = s.cells_per_column
-        predicted_hit = int(self.predicted_mask[columns].sum())
+        prev_mask = np.zeros(s.cells + 1, dtype=bool)
+        prev_mask[self.prev_active] = True
+        if self.track:
+            predicted_hit = int(self.predicted_mask[columns].sum())
+            col_mask = np.zeros(s.columns, dtype=bool)
+            col_mask[columns] = True
+            act_seg = self.active_segments
+            learn_pred = act_seg[col_mask[self.seg_cell[act_seg] // cpc]]
+            learn_pot = self.potential_counts[learn_pred]
+            match = self.matching_segments
+            match_pot = self.potential_counts[match]
+        else:
+            segs, act, pot = self._column_activity(columns, prev_mask)
+            hit = act >= s.activation_threshold
+            learn_pred, learn_pot = segs[hit], pot[hit]
+            predicted_hit = int(_sorted_unique(self.seg_cell[learn_pred] // cpc).size)
+            near = pot >= s.matching_threshold
+            match, match_pot = segs[near], pot[near]
         score = 1.0 - predicted_hit / columns.size if columns.size else 0.0
 
-        col_mask = np.zeros(s.columns, dtype=bool)
-        col_mask[columns] = True
-        act_seg = self.active_segments
-        learn_pred = act_seg[col_mask[self.seg_cell[act_seg] // cpc]]
         pred_cells = _sorted_unique(self.seg_cell[learn_pred]).astype(np.int64)
         has_pred = np.zeros(s.columns, dtype=bool)
         has_pred[pred_cells // cpc] = True
@@ -388,17 +463,18 @@ class TemporalMemory:
 
         burst_mask = np.zeros(s.columns, dtype=bool)
         burst_mask[burst_cols] = True
-        match = self.matching_segments
-        cand = match[burst_mask[self.seg_cell[match] // cpc]]
+        in_burst = burst_mask[self.seg_cell[match] // cpc]
+        cand, cand_pot = match[in_burst], match_pot[in_burst]
         if cand.size:
             ccol = self.seg_cell[cand] // cpc
-            order = np.lexsort((cand, -self.potential_counts[cand], ccol))
-            cand, ccol = cand[order], ccol[order]
+            order = np.lexsort((cand, -cand_pot, ccol))
+            cand, ccol, cand_pot = cand[order], ccol[order], cand_pot[order]
             first = _group_starts(ccol)
-            best, best_cols = cand[first], ccol[first]
+            best, best_cols, best_pot = cand[first], ccol[first], cand_pot[first]
         else:
             best = np.zeros(0, dtype=np.int64)
             best_cols = np.zeros(0, dtype=np.int64)
+            best_pot = np.zeros(0, dtype=np.int64)
         burst_mask[best_cols] = False
         fresh_cols = burst_cols[burst_mask[burst_cols]]
         fresh_cells = fresh_cols[:, None] * cpc + np.arange(cpc)
@@ -410,11 +486,9 @@ class TemporalMemory:
         winners = _sorted_unique(np.concatenate([
             pred_cells, self.seg_cell[best].astype(np.int64), fresh_winners])).astype(np.int64)
 
-        prev_mask = np.zeros(s.cells + 1, dtype=bool)
-        prev_mask[self.prev_active] = True
         learning = np.concatenate([learn_pred, best]).astype(np.int64)
         self._reinforce(learning, prev_mask)
-        desired = s.max_new_synapses - self.potential_counts[learning]
+        desired = s.max_new_synapses - np.concatenate([learn_pot, best_pot]).astype(np.int64)
         if self.prev_winners.size:
             new = self._new_segments(fresh_winners)
             learning = np.concatenate([learning, new])
@@ -423,7 +497,8 @@ class TemporalMemory:
 
         self.prev_active = active_cells
         self.prev_winners = winners
-        self._compute_activity(active_cells)
+        if self.track:
+            self._compute_activity(active_cells)
         return active_cells, float(score)
 
     def state(self) -> dict:
@@ -444,10 +519,12 @@ class TemporalMemory:
         self.syn_perm[:n] = a["tm_syn_perm"]
         self.syn_used[:n] = a["tm_syn_used"]
         self.cell_segments = np.bincount(self.seg_cell[:n], minlength=self.s.cells).astype(np.int32)
+        self._build_cell_table()
         self.prev_active = a["tm_prev_active"].astype(np.int64)
         self.prev_winners = a["tm_prev_winners"].astype(np.int64)
-        self._rebuild_index()
-        self._compute_activity(self.prev_active)
+        if self.track:
+            self._rebuild_index()
+            self._compute_activity(self.prev_active)
 
 
 class Classifier:
@@ -508,29 +585,37 @@ class Classifier:
 
 
 class HtmModel:
-    """One device's model: `step(bucket, centre, value) -> (forecast, raw anomaly)`."""
+    """One device's model: `step(bucket, centre, value) -> (forecast, raw anomaly)`.
+
+    `track_predictions` keeps every column's prediction up to date after each step, which
+    `step_detail` reports; scoring does not need it and runs faster without it. Results
+    are the same either way.
+    """
 
     kind = "htm"
 
-    def __init__(self, settings: HtmSettings | None = None):
+    def __init__(self, settings: HtmSettings | None = None, track_predictions: bool = False):
         self.s = settings or HtmSettings()
         self.rng = np.random.default_rng(self.s.seed)
         self.sp = SpatialPooler(self.s)
-        self.tm = TemporalMemory(self.s, self.rng)
+        self.tm = TemporalMemory(self.s, self.rng, track_predictions)
         self.clf = Classifier(self.s)
 
+    def _step(self, bucket: int, centre: int, value: float):
+        columns = self.sp.compute(input_runs(self.s, bucket, centre))
+        cells, score = self.tm.compute(columns)
+        forecast = self.clf.compute(cells, bucket, value)
+        return forecast, score, columns, cells
+
     def step(self, bucket: int, centre: int, value: float) -> tuple[float, float]:
-        forecast, score, _ = self.step_detail(bucket, centre, value)
+        forecast, score, _, _ = self._step(bucket, centre, value)
         return forecast, score
 
     def step_detail(self, bucket: int, centre: int, value: float) -> tuple[float, float, dict]:
         """One step, also returning the stages' outputs: active columns, active cells and
         the columns predicted for the next step."""
-        columns = self.sp.compute(input_runs(self.s, bucket, centre))
-        cells, score = self.tm.compute(columns)
-        forecast = self.clf.compute(cells, bucket, value)
-        detail = {"columns": columns, "active_cells": cells,
-                  "predicted_columns": self.tm.predicted_columns}
+        forecast, score, columns, cells = self._step(bucket, centre, value)
+        detail = {"columns": columns, "active_cells": cells, "predicted_columns": self.tm.predicted()}
         return forecast, score, detail
 
     def to_bytes(self) -> bytes:
@@ -542,11 +627,11 @@ class HtmModel:
         return _compress(buf.getvalue())
 
     @classmethod
-    def from_bytes(cls, blob: bytes) -> "HtmModel":
+    def from_bytes(cls, blob: bytes, track_predictions: bool = False) -> "HtmModel":
         with np.load(io.BytesIO(_decompress(blob))) as z:
             arrays = {k: z[k] for k in z.files}
         meta = json.loads(arrays.pop("meta").tobytes().decode())
-        model = cls(HtmSettings(**meta["settings"]))
+        model = cls(HtmSettings(**meta["settings"]), track_predictions)
         model.rng.bit_generator.state = meta["rng"]
         model.sp.load(arrays)
         model.tm.load(arrays)

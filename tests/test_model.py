@@ -65,7 +65,7 @@ def _noisy_steps(model, n, seed=3):
 def test_synapse_index_matches_a_full_scan():
     """The presynaptic index, kept up to date by merges, lists exactly the synapses a full
     scan of the segment table finds for each cell."""
-    m = HtmModel()
+    m = HtmModel(track_predictions=True)
     _noisy_steps(m, 400)
     tm = m.tm
     assert tm.index_ids.size > 2048          # several merges have happened
@@ -76,6 +76,36 @@ def test_synapse_index_matches_a_full_scan():
         assert np.array_equal(got, want), cell
 
 
+@pytest.mark.parametrize("reload", [False, True])
+def test_cell_table_matches_a_full_scan(reload):
+    m = HtmModel()
+    _noisy_steps(m, 300)
+    if reload:
+        m = HtmModel.from_bytes(m.to_bytes())
+    tm = m.tm
+    owners = tm.seg_cell[: tm.nseg]
+    for cell in range(tm.s.cells):
+        listed = tm.cell_table[cell, : tm.cell_segments[cell]]
+        assert np.array_equal(listed, np.flatnonzero(owners == cell)), cell
+    unused = np.arange(tm.cell_table.shape[1])[None, :] >= tm.cell_segments[:, None]
+    assert (tm.cell_table[unused] == -1).all()
+
+
+def test_tracked_and_lazy_models_agree_step_by_step():
+    """Tracking every prediction and evaluating only the active columns' segments give the
+    same forecasts, scores, active cells, predicted columns and state."""
+    lazy, tracked = HtmModel(), HtmModel(track_predictions=True)
+    rng = np.random.default_rng(5)
+    for i, x in enumerate(np.abs(rng.normal(0.05, 0.03, 300))):
+        args = (_bucket(float(x)), int(rng.integers(0, 124)), float(x))
+        f1, r1, d1 = lazy.step_detail(*args)
+        f2, r2, d2 = tracked.step_detail(*args)
+        assert (f1, r1) == (f2, r2), i
+        assert np.array_equal(d1["active_cells"], d2["active_cells"]), i
+        assert np.array_equal(d1["predicted_columns"], d2["predicted_columns"]), i
+    assert lazy.to_bytes() == tracked.to_bytes()
+
+
 def test_classifier_reuses_the_sum_it_would_recompute():
     m = HtmModel()
     _noisy_steps(m, 150)
