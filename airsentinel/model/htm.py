@@ -190,7 +190,8 @@ class SpatialPooler:
         sub = self.perm[winners]
         before = sub >= s.sp_connected
         sub += delta * self.potential_i16[winners]
-        np.clip(sub, 0, s.sp_max, out=sub)
+        np.maximum(sub, 0, out=sub)
+        np.minimum(sub, s.sp_max, out=sub)
         self.perm[winners] = sub
         after = sub >= s.sp_connected
         rows, bits = np.nonzero(before != after)
@@ -364,7 +365,8 @@ class TemporalMemory:
         delta = np.where(prev_mask[pre], s.tm_increment, -s.tm_decrement).astype(np.int16)
         delta[pre < 0] = 0
         perm = self.syn_perm[segs] + delta
-        np.clip(perm, 0, s.tm_max, out=perm)
+        np.maximum(perm, 0, out=perm)
+        np.minimum(perm, s.tm_max, out=perm)
         self.syn_perm[segs] = perm
 
     def _grow(self, segs: np.ndarray, desired: np.ndarray, candidates: np.ndarray) -> None:
@@ -389,7 +391,7 @@ class TemporalMemory:
         rows_hit, cols_hit = np.nonzero(pos >= 0)
         present[rows_hit, pos[rows_hit, cols_hit]] = True
         free = s.max_synapses_per_segment - self.syn_used[segs]
-        n = np.minimum(np.clip(desired, 0, None), np.minimum(free, m - present.sum(axis=1)))
+        n = np.minimum(np.maximum(desired, 0), np.minimum(free, m - present.sum(axis=1)))
         keys = self.rng.random((k, m))
         keys[present] = 2.0
         order = np.argsort(keys, axis=1)
