@@ -55,6 +55,30 @@ def start_detector(messages: DataFrame, sink: str, checkpoint: str, spec: ModelS
     return _write(scored, sink, checkpoint, trigger, sink_format, options=sink_options)
 
 
+BATCH_REPORT_SCHEMA = ("run int, batch_id long, rows long, devices_updated long, "
+                       "devices_in_state long, state_memory_bytes long, duration_ms long")
+
+
+def batch_report(spark: SparkSession, runs: list[StreamingQuery]) -> DataFrame:
+    """One row per micro-batch of the given detector runs (in the order given): rows
+    read, devices whose model state changed, devices held in state, state store memory and
+    the batch's trigger duration, to check the batch-time target (every batch after the
+    first within the trigger interval). It reads Spark's streaming progress, which keeps
+    the latest `spark.sql.streaming.numRecentProgressUpdates` batches of each query, so
+    the report stays small however much data the batches held. Batches that read no
+    rows are left out."""
+    rows = []
+    for run, query in enumerate(runs):
+        for p in query.recentProgress:
+            if not p["numInputRows"]:
+                continue
+            state = (p["stateOperators"] or [{}])[0]
+            rows.append((run, p["batchId"], p["numInputRows"], state.get("numRowsUpdated"),
+                         state.get("numRowsTotal"), state.get("memoryUsedBytes"),
+                         p["durationMs"].get("triggerExecution")))
+    return spark.createDataFrame(rows, BATCH_REPORT_SCHEMA)
+
+
 def start_quarantine(messages: DataFrame, sink: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Write invalid messages with their reason to a quarantine table."""
