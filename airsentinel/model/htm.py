@@ -603,20 +603,21 @@ class HtmModel:
         self.tm = TemporalMemory(self.s, self.rng, track_predictions)
         self.clf = Classifier(self.s)
 
-    def _step(self, bucket: int, centre: int, value: float):
+    def step_stages(self, bucket: int, centre: int, value: float):
+        """One step: (forecast, raw anomaly, active columns, active cells)."""
         columns = self.sp.compute(input_runs(self.s, bucket, centre))
         cells, score = self.tm.compute(columns)
         forecast = self.clf.compute(cells, bucket, value)
         return forecast, score, columns, cells
 
     def step(self, bucket: int, centre: int, value: float) -> tuple[float, float]:
-        forecast, score, _, _ = self._step(bucket, centre, value)
+        forecast, score, _, _ = self.step_stages(bucket, centre, value)
         return forecast, score
 
     def step_detail(self, bucket: int, centre: int, value: float) -> tuple[float, float, dict]:
         """One step, also returning the stages' outputs: active columns, active cells and
         the columns predicted for the next step."""
-        forecast, score, columns, cells = self._step(bucket, centre, value)
+        forecast, score, columns, cells = self.step_stages(bucket, centre, value)
         detail = {"columns": columns, "active_cells": cells, "predicted_columns": self.tm.predicted()}
         return forecast, score, detail
 

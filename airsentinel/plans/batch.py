@@ -281,14 +281,15 @@ def score_events_by_type(spark: SparkSession, tables_dir: str,
     return _score_events(spark, tables_dir, "event_type", spec)
 
 
-def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _trace(spark: SparkSession, tables_dir: str, predictions: bool = True) -> DataFrame:
     valid = valid_readings(read_table(spark, tables_dir, "readings"))
-    return trace_devices(valid.select("seq", "device_id", "event_time", "measurement"), order=("seq",))
+    return trace_devices(valid.select("seq", "device_id", "event_time", "measurement"), order=("seq",),
+                         predictions=predictions)
 
 
 def pool_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spatial pooling per device in seq order: the 40 active columns of each reading."""
-    return _trace(spark, tables_dir).select("seq", "device_id", "columns")
+    return _trace(spark, tables_dir, predictions=False).select("seq", "device_id", "columns")
 
 
 def learn_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,7 +300,8 @@ def learn_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classifier per device: the most probable next measurement after each reading."""
-    return _trace(spark, tables_dir).select("seq", "device_id", "measurement", "forecast")
+    return _trace(spark, tables_dir, predictions=False).select("seq", "device_id", "measurement",
+                                                               "forecast")
 
 
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from airsentinel.model.base import ModelSpec
-from airsentinel.operators.scoring import score_devices
+from airsentinel.operators.scoring import score_devices, trace_devices
 from airsentinel.operators.validation import split_messages
 from airsentinel.plans.streams import run_detector
 from airsentinel.schema import MESSAGE_SCHEMA, SOURCE_JSON_NAMES
@@ -118,3 +118,17 @@ def test_model_state_size_counts_rows_per_device(spark):
     counts = {r.device_id: r["count"] for r in df.groupBy("device_id").count().collect()}
     assert {d: n for d, (n, _) in got.items()} == counts
     assert all(size > 1000 for _, size in got.values())
+
+
+def test_stage_trace_without_predictions_matches_the_full_trace(spark):
+    df = _valid(spark, _messages())
+    order = ("timestamp", "topic", "partition", "offset")
+    full = trace_devices(df, order=order)
+    lean = trace_devices(df, order=order, predictions=False)
+    assert "predicted_columns" in full.columns and "predicted_columns" not in lean.columns
+    stages = ["columns", "active_cells", "forecast", "anomaly_raw"]
+    got = {r.offset: tuple(r[c] for c in stages) for r in lean.collect()}
+    want = {r.offset: tuple(r[c] for c in stages) for r in full.collect()}
+    assert got == want and len(got) == df.count()
+    scored = score_devices(df, order=order).collect()
+    assert {r.offset: r.prediction_next for r in scored} == {k: v[2] for k, v in got.items()}
