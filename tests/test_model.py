@@ -131,7 +131,7 @@ def test_state_codecs_round_trip(monkeypatch, codec):
 
 def test_model_state_rejects_unknown_bytes():
     with pytest.raises(ValueError):
-        HtmModel.from_bytes(b"X" + b"\0" * 16)
+        HtmModel.from_bytes(b"X" + b"\0" * 16)     # bytes made up for the test, no real state
 
 
 @pytest.mark.parametrize("kind", ["htm", "last_value"])
