@@ -194,7 +194,7 @@ class SpatialPooler:
         np.minimum(sub, s.sp_max, out=sub)
         self.perm[winners] = sub
         after = sub >= s.sp_connected
-        rows, bits = np.nonzero(before != after)
+        rows, bits = np.divmod(np.flatnonzero(before != after), s.input_size)
         if rows.size:
             self.connected[bits, winners[rows]] = after[rows, bits]
         return winners
@@ -225,6 +225,8 @@ class TemporalMemory:
         self.s = s
         self.rng = rng
         self.track = track_predictions
+        # Lookup from cell to its index among a step's candidates (-1: none), reset after use.
+        self._where = np.full(s.cells + 1, -1, dtype=np.int64)
         self.nseg = 0
         self._alloc(256)
         self.cell_segments = np.zeros(s.cells, dtype=np.int32)
@@ -384,9 +386,10 @@ class TemporalMemory:
         pre = self.syn_pre[segs]
         # Index of each presynaptic cell among the candidates (-1: not one); the extra
         # last entry serves empty slots (-1).
-        where = np.full(s.cells + 1, -1, dtype=np.int64)
+        where = self._where
         where[candidates] = np.arange(m)
         pos = where[pre]
+        where[candidates] = -1
         present = np.zeros((k, m), dtype=bool)
         rows_hit, cols_hit = np.nonzero(pos >= 0)
         present[rows_hit, pos[rows_hit, cols_hit]] = True
