@@ -132,3 +132,22 @@ def test_stage_trace_without_predictions_matches_the_full_trace(spark):
     assert got == want and len(got) == df.count()
     scored = score_devices(df, order=order).collect()
     assert {r.offset: r.prediction_next for r in scored} == {k: v[2] for k, v in got.items()}
+
+
+def test_file_bound_splits_a_backlog_and_the_report_counts_every_batch(spark, scratch):
+    from airsentinel.streaming import jobs
+
+    rows = sorted(_messages(), key=lambda r: r[5])
+    cut = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
+    landing = f"{scratch}/landing"
+    for k in range(3):
+        (spark.createDataFrame(rows[cut[k]:cut[k + 1]], MESSAGE_SCHEMA).coalesce(1)
+         .write.parquet(f"{landing}/drop-{k}"))
+    source = read_message_stream(spark, f"{landing}/drop-*/*.parquet", options={"maxFilesPerTrigger": "1"})
+    query = jobs.start_detector(source, f"{scratch}/scored", f"{scratch}/checkpoint",
+                                ModelSpec(kind="last_value"), trigger={"availableNow": True})
+    query.awaitTermination()
+    report = jobs.batch_report(spark, [query]).orderBy("batch_id").collect()
+    assert [r.rows for r in report] == [cut[k + 1] - cut[k] for k in range(3)]
+    assert report[-1].devices_in_state == 3
+    assert all(r.duration_ms > 0 and r.run == 0 for r in report)
