@@ -18,6 +18,7 @@ import base64
 import codecs
 import gc
 import hashlib
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -208,7 +209,12 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
         lambda codec, ids: (ids.astype("int32"), "".join(codec.decode_stream(ids.tolist()))))
 
 
-def document_token_digests(spark: SparkSession, tables_dir: str, ranks_path: str) -> DataFrame:
+def default_ranks() -> str:
+    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def document_token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Every stored document encoded and decoded again, as checksums of both results."""
     decimals: dict[int, str] = {}
 
@@ -219,7 +225,7 @@ def document_token_digests(spark: SparkSession, tables_dir: str, ranks_path: str
         return (len(listed), hashlib.sha256(",".join(map(decimals.__getitem__, listed)).encode()).hexdigest(),
                 hashlib.sha256(codec.decode(listed)).hexdigest())
 
-    return _each(read_table(spark, tables_dir, "documents"), ranks_path, "doc_id", "text", pa.schema([
+    return _each(read_table(spark, tables_dir, "documents"), ranks_path or default_ranks(), "doc_id", "text", pa.schema([
         ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
         ("decoded_sha256", pa.string())]),
         "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digest)

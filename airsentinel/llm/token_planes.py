@@ -136,8 +136,10 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
             .mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary"))
 
 
-def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str) -> DataFrame:
-    """Write every stored document's ids to new files and describe what they hold."""
+def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every stored document's ids to new files and describe what they hold. The tokenizer
+    is `byte_bpe_50k.json` in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
     path = work_folder(spark, "token-ids")
-    write_token_ids(read_table(spark, tables_dir, "documents"), tokenizer_file, path)
+    write_token_ids(read_table(spark, tables_dir, "documents"),
+                    os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
     return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

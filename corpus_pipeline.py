@@ -7,13 +7,12 @@ ids of each.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airsentinel.llm.bpe import encode_documents
+from airsentinel.llm.bpe import default_ranks, encode_documents
 from airsentinel.llm.decontamination import contained_items
 from airsentinel.llm.near_duplicates import shingle_components
 from airsentinel.llm.pii import fit_spans, redact_documents
@@ -21,8 +20,6 @@ from airsentinel.llm.toxicity import fit_lexicon, score_toxicity
 from airsentinel.session import work_folder
 from airsentinel.sources.tables import read_table
 
-RANKS = "byte_bpe_multi_50k.tiktoken"
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the lexicon learned from the labels calls toxic."""
@@ -54,7 +51,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and their text as a check that nothing was lost."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    return encode_documents(docs, default_ranks())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
