@@ -21,6 +21,7 @@ and rows with a null id take part in no group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsentinel.llm.components import connected_components
+from airsentinel.llm.packed import pack, row_type, unpack
 from airsentinel.llm.shingles import Words, hash_words, mix
 from airsentinel.session import ensure_checkpoint_dir, ship_package
 from airsentinel.sources.tables import read_table
@@ -38,6 +40,7 @@ KEYS, VALUES = 100, 6
 #: Shingles of the documents of a page, and children of a tree node.
 PAGE_SHINGLES = 1 << 18
 FANOUT = 8
+_COUNTS = {"set_ids": "<i8", "shared": "<u4"}
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -114,7 +117,7 @@ def _shared(runs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs, owners, shared
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shared(partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of the shingles that arrived here each set shares with another."""
     runs, owners, told, known = ([np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)],
                                  [np.zeros(0, np.int64)])
@@ -130,9 +133,15 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     _, sets, shared = _shared(np.concatenate(runs), np.concatenate(owners))
     ids, counts = np.unique(sets[shared & (sets != 0)], return_counts=True)
     ids, counts = np.concatenate([ids, *told]), np.concatenate([counts, *known])
-    for at in range(0, len(ids), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(ids[at:at + 100_000]), pa.array(counts[at:at + 100_000])],
-                                         ["set_id", "n_shared"])
+    yield from pack(partitions, ids, _COUNTS, {"set_ids": ids, "shared": counts})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each set with the sum of its counts."""
+    got = unpack(batches, _COUNTS)
+    ids, back = np.unique(got["set_ids"], return_inverse=True)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(np.bincount(back, got["shared"], len(ids)).astype(np.int64))], ["set_id", "n_shared"])
 
 
 def _set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,8 +275,8 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     documents = texts.mapInArrow(_documents, "doc_id long, n_shingles long, set_id long, n_sent long").checkpoint()
 
     shared = (texts.select("text").mapInArrow(_scatter(partitions), "target int, runs binary, owners binary, counts binary")
-              .repartitionById(partitions, "target").mapInArrow(_count_shared, "set_id long, n_shared long")
-              .groupBy("set_id").agg(F.sum("n_shared").alias("n_shared")))
+              .repartitionById(partitions, "target").mapInArrow(partial(_count_shared, partitions), row_type(_COUNTS))
+              .repartitionById(partitions, "target").mapInArrow(_add_up, "set_id long, n_shared long"))
     sets = documents.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_sent").alias("n_sent"))
     likely = (sets.join(shared, "set_id", "left")

@@ -24,12 +24,14 @@ A null text is empty. Rows may repeat, ids may be null; each row is a document o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airsentinel.llm.packed import RUN_LISTS, RUNS, by_document, row_type, send_runs
 from airsentinel.llm.shingles import _VALUES, RunHashes, mix, pieces
 from airsentinel.session import ship_package
 from airsentinel.sources.tables import read_table
@@ -40,7 +42,8 @@ MANY = 1_000
 _FIELDS = {"ids": "<i8", "text_keys": "<i8", "counts": "<u4", "keys": "<u8", "contents": "<u8",
            "starts": "<u4", "strings": "<u4"}
 _ROWS = "target int, " + ", ".join(f"{f} binary" for f in _FIELDS)
-_FOUND = "id long, text_key long, begin array<int>, end array<int>, ask array<int>, strings array<int>, key array<long>"
+#: Runs that are known to repeat, and runs to look at string by string.
+KNOWN, ASKED = 0, 1
 
 
 def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -129,39 +132,21 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[dict[str, np.ndarray],
     return out[0], out[1]
 
 
-def _lists(known: list[dict[str, np.ndarray]], ask: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Per document the runs of bytes to remove, and the stretches to look at string by string."""
-    ids = np.concatenate([*(k["id"] for k in known), ask["id"]])
-    text_keys = np.concatenate([*(k["text_key"] for k in known), ask["text_key"]])
-    starts = np.concatenate([*(k["starts"] for k in known), ask["starts"]])
-    strings = np.concatenate([*(k["strings"] for k in known), ask["strings"]])
-    keys = np.concatenate([np.zeros(len(ids) - len(ask["id"]), np.int64), ask["keys"].view(np.int64)])
-    asked = np.arange(len(ids)) >= len(ids) - len(ask["id"])
-    order = np.lexsort((starts, text_keys, ids))
-    ids, text_keys, starts, strings, keys, asked = (x[order] for x in (ids, text_keys, starts, strings, keys, asked))
-    heads = np.flatnonzero(np.concatenate([[True], (np.diff(ids) != 0) | (np.diff(text_keys) != 0)]))[:len(ids)]
-    cuts = np.append(heads, len(ids))
-    for at in range(0, len(heads), 10_000):
-        part = cuts[at:at + 10_001]
-        rows = slice(part[0], part[-1])
-
-        def lists(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
-            before = np.concatenate([[0], np.cumsum(chosen[rows])])
-            return pa.ListArray.from_arrays(pa.array(before[part - part[0]].astype(np.int32)), pa.array(values[rows][chosen[rows]]))
-
-        small = lambda x: x.astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[part[:-1]]), pa.array(text_keys[part[:-1]]), lists(small(starts), ~asked),
-             lists(small(starts + strings + LENGTH - 1), ~asked), lists(small(starts), asked),
-             lists(small(strings), asked), lists(keys, asked)],
-            ["id", "text_key", "begin", "end", "ask", "strings", "key"])
+def _sent(partitions: int, kind: int, found: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Stretches as runs of bytes on the way to their documents."""
+    joined = {f: np.concatenate([part[f] for part in found]) for f in ("id", "text_key", "starts", "strings")}
+    keys = np.concatenate([part["keys"] if kind == ASKED else np.zeros(len(part["id"]), np.uint64) for part in found])
+    for rows in send_runs(partitions, {
+            "ids": joined["id"], "text_keys": joined["text_key"], "begin": joined["starts"],
+            "end": joined["starts"] + joined["strings"] + LENGTH - 1, "keys": keys.view(np.int64)}):
+        yield rows.append_column("kind", pa.array([kind] * len(rows), pa.int32()))
 
 
 def _take(columns: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: values[rows] for name, values in columns.items()}
 
 
-def _second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _second_pass(partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Equal stretches repeat; of different ones with the same first digit one each is asked."""
     here, told = _gathered(batches)
     order = np.lexsort((here["contents"], here["keys"]))
@@ -176,25 +161,26 @@ def _second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # An even key: few stretches, compared where the key leads. An odd one: dealt out string by string.
     many = (kinds[back] > MANY)[kinds[back] > 1]
     ask["keys"] = (ask["keys"] & ~np.uint64(1)) | many.astype(np.uint64)
-    yield from _lists([told, _take(here, np.flatnonzero(members > 1))], ask)
+    yield from _sent(partitions, KNOWN, [told, _take(here, np.flatnonzero(members > 1))])
+    yield from _sent(partitions, ASKED, [ask])
 
 
 def _strings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """The single strings of the stretches that were asked for."""
-    for row, (text, ask, strings, keys) in enumerate(zip(*(
-            batch[c].to_pylist() for c in ("text", "ask", "strings", "key")))):
+    for row, (text, ask, end, keys) in enumerate(zip(*(
+            batch[c].to_pylist() for c in ("text", "begin", "end", "key")))):
         hashes = RunHashes(_VALUES[np.frombuffer((text or "").encode(), np.uint8)])
-        strings, keys = np.array(strings), np.array(keys, np.int64).view(np.uint64)
+        strings, keys = np.array(end) - ask - LENGTH + 1, np.array(keys, np.int64).view(np.uint64)
         start = np.arange(strings.sum()) + np.repeat(np.array(ask) - (np.cumsum(strings) - strings), strings)
         key, content = np.repeat(keys, strings), hashes.of(start, start + LENGTH)
         yield (np.full(len(start), row), key, content, start, np.ones(len(start), np.int64),
                np.where(key & np.uint64(1), content, key))
 
 
-def _third_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _third_pass(partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal strings repeat."""
     here, told = _gathered(batches)
     again, _ = _collapse(mix(here["contents"]) + here["keys"])
-    nothing = {k: v[:0] for k, v in here.items()}
     found = [_take(here, again), told]
     joined = []
     for part in found:  # neighbouring strings as one stretch
@@ -205,7 +191,7 @@ def _third_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = _take(part, new)
         part["strings"] = sizes
         joined.append(part)
-    yield from _lists(joined, nothing)
+    yield from _sent(partitions, KNOWN, joined)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -218,17 +204,16 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         for text, key, content, start, strings in stretches([(t or "").encode() for t in batch["text"].to_pylist()]):
             yield text, key, content, start, strings, key
 
+    found = f"{row_type(RUNS)}, kind int"
+    meet = lambda runs: (runs.select("target", *RUNS).repartitionById(partitions, "target")
+                         .mapInArrow(by_document, RUN_LISTS))
     second = (docs.select("id", "text_key", "text").mapInArrow(_deal(partitions, in_stretches), _ROWS)
-              .repartitionById(partitions, "target").mapInArrow(_second_pass, _FOUND)
-              .groupBy("id", "text_key").agg(*(F.flatten(F.collect_list(c)).alias(c)
-                                               for c in ("begin", "end", "ask", "strings", "key")))).checkpoint()
-    asked = second.where(F.size("ask") > 0).select("id", "text_key", "ask", "strings", "key")
-    third = (docs.join(asked.hint("shuffle_hash"), ["id", "text_key"])
-             .select("id", "text_key", "text", "ask", "strings", "key").mapInArrow(_deal(partitions, _strings), _ROWS)
-             .repartitionById(partitions, "target").mapInArrow(_third_pass, _FOUND))
-    return (second.select("id", "text_key", "begin", "end").union(third.select("id", "text_key", "begin", "end"))
-            .where(F.size("begin") > 0).groupBy("id", "text_key")
-            .agg(F.flatten(F.collect_list("begin")).alias("begin"), F.flatten(F.collect_list("end")).alias("end")))
+              .repartitionById(partitions, "target").mapInArrow(partial(_second_pass, partitions), found).checkpoint())
+    asked = meet(second.where(F.col("kind") == ASKED))
+    third = (docs.select("id", "text_key", "text").join(asked.hint("shuffle_hash"), ["id", "text_key"])
+             .mapInArrow(_deal(partitions, _strings), _ROWS)
+             .repartitionById(partitions, "target").mapInArrow(partial(_third_pass, partitions), found))
+    return meet(second.where(F.col("kind") == KNOWN).union(third)).select("id", "text_key", "begin", "end")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
