@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsentinel.llm.fm_index import FMIndex
+from airsentinel.llm.packed import RUN_LISTS, RUNS, by_document, row_type, send_runs
 from airsentinel.llm.shingles import RunHashes, Words, hash_words, mix
 from airsentinel.session import ship_package
 from airsentinel.sources.tables import read_table
@@ -176,8 +177,16 @@ def earlier_windows(docs: np.ndarray, keys: np.ndarray, windows: np.ndarray, sym
     return out
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of words to remove, per document, from all that arrived in this shard."""
+def _match(partitions: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, text_keys, begin, end = _stretches_to_remove(batches)
+        yield from send_runs(partitions, {"ids": ids, "text_keys": text_keys, "begin": begin, "end": end,
+                                          "keys": np.zeros(len(ids), np.int64)})
+    return run
+
+
+def _stretches_to_remove(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """(document, text key, first word, end) of stretches to remove, from all that arrived in this shard."""
     got: dict[bool, dict[str, list[np.ndarray]]] = {
         told: {p: [np.zeros(0, _TYPES[p])] for p in _PARTS} for told in (False, True)}
     for batch in batches:
@@ -202,30 +211,20 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_keys.append(text_key[unit])
         begin.append(first)
         end.append(last + WINDOW - 1)
-    ids, text_keys, begin, end = map(np.concatenate, (ids, text_keys, begin, end))
-    order = np.lexsort((begin, text_keys, ids))
-    ids, text_keys, begin, end = (x[order] for x in (ids, text_keys, begin, end))
-    heads = np.flatnonzero(np.diff(ids, prepend=~ids[:1]) | np.diff(text_keys, prepend=~text_keys[:1]))
-    cuts = np.append(heads, len(ids))
-    for at in range(0, len(heads), 10_000):
-        part = cuts[at:at + 10_001]
-        lists = [pa.ListArray.from_arrays(pa.array((part - part[0]).astype(np.int32)),
-                                          pa.array(x[part[0]:part[-1]].astype(np.int32))) for x in (begin, end)]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[part[:-1]]), pa.array(text_keys[part[:-1]]), *lists],
-                                         ["doc_id", "text_key", "begin", "end"])
+    return tuple(map(np.concatenate, (ids, text_keys, begin, end)))
 
 
 def earlier_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, begin, end): per document the stretches of words to remove, which
+    """(id, text_key, begin, end): per document the stretches of words to remove, which
     may overlap. `docs` has doc_id (long), text and text_key, which tells rows of one id apart."""
     ship_package(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.where("doc_id is not null and text is not null").select("doc_id", "text_key", "text")
             .mapInArrow(_scatter(partitions), "target int, " + ", ".join(f"{p} binary" for p in _PARTS))
             .repartitionById(partitions, "target")
-            .mapInArrow(_match, "doc_id long, text_key long, begin array<int>, end array<int>")
-            .groupBy("doc_id", "text_key")
-            .agg(F.flatten(F.collect_list("begin")).alias("begin"), F.flatten(F.collect_list("end")).alias("end")))
+            .mapInArrow(_match(partitions), row_type(RUNS))
+            .repartitionById(partitions, "target").mapInArrow(by_document, RUN_LISTS)
+            .select("id", "text_key", "begin", "end"))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +245,7 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """Per row: doc_id, n_words, n_removed and `kept`, the remaining words joined by a space."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("text_key"))
-    return (docs.join(earlier_passages(docs).hint("shuffle_hash"), ["doc_id", "text_key"], "left")
+    return (docs.join(earlier_passages(docs).withColumnRenamed("id", "doc_id").hint("shuffle_hash"), ["doc_id", "text_key"], "left")
             .select("doc_id", "text", "begin", "end")
             .mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string"))
 
