@@ -13,10 +13,10 @@ from airsentinel.schema import DEVICE_COLUMNS, RAW_PARTITIONS
 
 # Shape of a model time: four-digit year, then month, day, hour and minute of one or two
 # ASCII digits each.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}\z"
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Whitespace removed around a measurement before it is parsed.
 _EDGE_SPACE = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"

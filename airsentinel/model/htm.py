@@ -457,7 +457,7 @@ class TemporalMemory:
             predicted_hit = int(_sorted_unique(self.seg_cell[learn_pred] // cpc).size)
             near = pot >= s.matching_threshold
             match, match_pot = segs[near], pot[near]
-        score = 1.0 - predicted_hit / columns.size if columns.size else 0.0
+        score = (columns.size - predicted_hit) / columns.size if columns.size else 0.0
 
         pred_cells = _sorted_unique(self.seg_cell[learn_pred]).astype(np.int64)
         has_pred = np.zeros(s.columns, dtype=bool)

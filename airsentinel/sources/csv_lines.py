@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame, scored: bool) -> DataFrame:
     score_ok = F.lit(True)
     if scored:
         for i in range(25, 29):
-            score_ok = score_ok & _field(i).try_cast("double").isNotNull()
+            score_ok = score_ok & measurement(_field(i)).isNotNull()
     reason = (
         F.when(F.col("_n") < 24, F.lit("too_few_fields"))
         .when((F.col("_n") == 28) & ~score_ok, F.lit("bad_score"))
@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame, scored: bool) -> DataFrame:
 def _reading_columns(scored: bool) -> list[Column]:
     src = [_field(i + 1).alias(c) for i, c in enumerate(SOURCE_COLUMNS)]
     if scored:
-        scores = [F.when(F.col("_n") == 28, _field(25 + i).try_cast("double"))
+        scores = [F.when(F.col("_n") == 28, measurement(_field(25 + i)))
                   .otherwise(F.lit(0.0)).alias(c) for i, c in enumerate(SCORE_COLUMNS)]
     else:
         scores = [F.lit(0.0).alias(c) for c in SCORE_COLUMNS]

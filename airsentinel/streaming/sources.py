@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from airsentinel.schema import MESSAGE_SCHEMA, RAW_TOPICS
 
-# Default bounds of one micro-batch. The detector gathers a device's rows of a batch in
-# one group, so a backlog (a first start, a restart after an outage) must arrive in
-# bounded batches even when one device holds most of it.
+# Default bound of one micro-batch from Kafka, so that a backlog arrives in pieces. Files get no
+# such bound: they say nothing of the order of the messages in them, and a device's messages
+# are scored in order only within a batch.
 MAX_OFFSETS_PER_TRIGGER = "500000"
-MAX_FILES_PER_TRIGGER = "100"
 
 
 def read_message_stream(spark: SparkSession, source: str, topics: str = RAW_TOPICS,
@@ -27,8 +26,8 @@ def read_message_stream(spark: SparkSession, source: str, topics: str = RAW_TOPI
     fmt="kafka": `source` is the bootstrap server list; the subscription and the starting
     offsets are passed to the Kafka source, and `maxOffsetsPerTrigger` bounds a
     micro-batch (`MAX_OFFSETS_PER_TRIGGER` unless `options` sets it). Any other format
-    reads files of Kafka-shaped rows landing under `source` (`maxFilesPerTrigger`,
-    default `MAX_FILES_PER_TRIGGER`, bounds a micro-batch) and keeps the subscribed topics.
+    reads files of Kafka-shaped rows landing under `source`, all new ones in one micro-batch
+    unless `options` sets `maxFilesPerTrigger`, and keeps the subscribed topics.
     """
     wanted = [t.strip() for t in topics.split(",") if t.strip()]
     if fmt == "kafka":
@@ -41,7 +40,6 @@ def read_message_stream(spark: SparkSession, source: str, topics: str = RAW_TOPI
                   .load())
         return stream.select("key", "value", "topic", "partition", "offset",
                              F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
-    opts = {"maxFilesPerTrigger": MAX_FILES_PER_TRIGGER, **(options or {})}
     stream = (spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
-              .options(**opts).load(source))
+              .options(**(options or {})).load(source))
     return stream.filter(F.col("topic").isin(wanted))
