@@ -21,7 +21,7 @@ class ChunkIds(dict):
     leading space; at `limit` chunks the store starts afresh, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 500_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
