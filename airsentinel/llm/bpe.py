@@ -45,7 +45,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes pieces of text with a vocabulary of ranked tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
         self.ranks, self.max_states = ranks, max_states
         self.token = {rank: data for data, rank in ranks.items()}
         self.next: list[dict[int, int]] = [{}]
@@ -72,7 +72,7 @@ class Transducer:
         """Whether merging the two tokens' bytes gives just them (or `token` alone)."""
         known = self.joins.get((before, token))
         if known is None:
-            if len(self.joins) > 400_000:
+            if len(self.joins) > 1_000_000:
                 self.joins.clear()
             pair = [token] if before == NONE else [before, token]
             known = self.joins[before, token] = (before == NONE or self._stays(NONE, token)) and (
@@ -128,7 +128,7 @@ class Transducer:
         known = self.pieces.get(piece)
         if known is None:
             known = self._run(piece)
-            if len(self.pieces) >= 2 * self.max_states:
+            if len(self.pieces) >= self.max_states:
                 self.pieces.clear()
             if len(piece) <= 64:
                 self.pieces[piece] = known
@@ -172,13 +172,14 @@ class Codec:
             yield text
 
 
-_CODECS: dict[int, Codec] = {}
+_CODECS: dict[str, Codec] = {}
 
 
 def _codec(ranks) -> Codec:
-    """One codec per worker process and vocabulary, with all that it has learned."""
+    """The worker process's codec with all that it has learned; another vocabulary replaces it."""
     if ranks.id not in _CODECS:
         gc.disable()  # states and ids form no cycles, and searching millions of them takes long
+        _CODECS.clear()
         _CODECS[ranks.id] = Codec(ranks.value)
     return _CODECS[ranks.id]
 
@@ -187,8 +188,9 @@ class Vocabulary:
     """A rank file's content, sent to each executor once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.sent = spark.sparkContext.broadcast(read_ranks(path))
-        self.id = self.sent._jbroadcast.id()
+        ranks = read_ranks(path)
+        self.sent = spark.sparkContext.broadcast(ranks)
+        self.id = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     def __getstate__(self):
         return {"sent": self.sent, "id": self.id}

@@ -52,13 +52,14 @@ def from_planes(planes: list[bytes]) -> bytes:
     return b"".join(np.stack(whole[i:i + 4], axis=1).tobytes() for i in range(0, len(whole), 4))
 
 
-_TOKENIZERS: dict[int, ChunkIds] = {}
+_TOKENIZERS: dict[str, ChunkIds] = {}
 
 
 def _chunk_ids(model) -> ChunkIds:
-    """The tokenizer of a worker process, with the ids of chunks that it has met."""
-    key = model._jbroadcast.id() if model._jbroadcast is not None else id(model.value)
+    """The worker process's tokenizer with the ids of chunks that it has met; another one replaces it."""
+    key = model.value
     if key not in _TOKENIZERS:
+        _TOKENIZERS.clear()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model.value)
         _TOKENIZERS[key] = ChunkIds(lambda text: np.array(
