@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,20 @@ def measurement_bucket(x: Column, lo: float = MEASUREMENT_MIN, hi: float = MEASU
     return F.floor((clipped - F.lit(lo) + F.lit(resolution / 2)) / F.lit(resolution)).cast("int")
 
 
+def device_bucket(x: Column, device: Column, ranges: Sequence[tuple[str, float, float]] = ()) -> Column:
+    """`measurement_bucket` over the range of the device's parameter: the fourth part of its id.
+
+    `ranges` holds (parameter code, lo, hi); each range is cut into as many buckets as the
+    default one, which applies to all other parameters.
+    """
+    code = F.get(F.split(device, "-"), F.lit(3))
+    bucket = measurement_bucket(x)
+    steps = round((MEASUREMENT_MAX - MEASUREMENT_MIN) / RESOLUTION)
+    for parameter, lo, hi in ranges:
+        bucket = F.when(code == parameter, measurement_bucket(x, lo, hi, (hi - lo) / steps)).otherwise(bucket)
+    return bucket
+
+
 def measurement_bits(bucket: Column, width: int = MEASUREMENT_WIDTH) -> Column:
     return F.sequence(bucket, bucket + F.lit(width - 1))
 

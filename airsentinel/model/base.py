@@ -28,12 +28,17 @@ _MODELS = {"htm": HtmModel, "last_value": LastValueModel}
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """Which model to run per device, and how its outputs are reported."""
+    """Which model to run per device, and how its outputs are reported.
+
+    `ranges` holds (parameter code, lowest, highest measurement) for parameters whose values
+    do not lie between 0 and 0.1; a stream must keep them from one restart to the next.
+    """
 
     kind: str = "htm"
     warmup: int = WARMUP_ROWS
     error_mode: str = "lagged"
     settings: HtmSettings | None = None
+    ranges: tuple[tuple[str, float, float], ...] = ()
 
     def create(self, track_predictions: bool = False):
         """A fresh model; `track_predictions` (HTM only) keeps all predicted columns."""

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from airsentinel.model.base import ModelSpec
 from airsentinel.operators import monitor, readings as R, topics
 from airsentinel.operators.scoring import model_state_sizes, score_devices, trace_devices
-from airsentinel.plans.publish import lines_to_messages
+from airsentinel.plans.publish import lines_to_messages, published
 from airsentinel.operators.validation import model_inputs as _model_inputs
 from airsentinel.operators.validation import reject_summary as _reject_summary
 from airsentinel.operators.validation import split_messages, valid_readings
 from airsentinel.schema import SOURCE_COLUMNS
+from airsentinel.session import work_folder
 from airsentinel.sources.csv_lines import line_rejects, scan_lines
 from airsentinel.sources.events import events_as_readings as _events_as_readings
 from airsentinel.sources.events import events_model_inputs
@@ -30,23 +31,36 @@ SCORED = ["prediction", "error", "anomaly", "prediction_next"]
 TOPIC_SCORE_COLUMNS = ["topic", "partition", "offset", "device_id", "event_time", "measurement", *SCORED]
 
 
+def _landed(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a table at `path` and return what it holds."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _scan(spark: SparkSession, tables_dir: str, scored: bool) -> DataFrame:
+    """Readings of the station lines; rejected lines go to a quarantine table."""
+    readings, rejects = scan_lines(read_table(spark, tables_dir, "reading_lines"), scored)
+    _landed(rejects, f"{work_folder(spark, 'scan')}/quarantine")
+    return readings
+
+
 # Sources and codecs --------------------------------------------------------------------
 
 def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station CSV lines read by position into readings with zero scores."""
-    readings, _ = scan_lines(read_table(spark, tables_dir, "reading_lines"), scored=False)
-    return readings
+    return _scan(spark, tables_dir, scored=False)
 
 
 def scan_scored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV lines that may carry scores: 28-field lines keep theirs, others get zeros."""
-    readings, _ = scan_lines(read_table(spark, tables_dir, "reading_lines"), scored=True)
-    return readings
+    return _scan(spark, tables_dir, scored=True)
 
 
 def reject_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV lines that cannot become valid readings, with the first reason."""
-    return line_rejects(read_table(spark, tables_dir, "reading_lines"))
+    """CSV lines that cannot become valid readings, with the first reason, as written to a
+    quarantine table."""
+    return _landed(line_rejects(read_table(spark, tables_dir, "reading_lines")),
+                   f"{work_folder(spark, 'bad-lines')}/quarantine")
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,15 +74,20 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings as raw-topic messages, each device pinned to one partition, seq order."""
-    return (to_raw_topic(read_table(spark, tables_dir, "readings"))
-            .select("seq", "key", "value", "topic", "partition"))
+    """Readings written to a table of raw-topic messages, each device pinned to one
+    partition, in seq order; returns the messages written."""
+    messages = (to_raw_topic(read_table(spark, tables_dir, "readings"))
+                .select("seq", "key", "value", "topic", "partition"))
+    return published(messages, f"{work_folder(spark, 'publish')}/messages", ["seq"])
 
 
 def backfill_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station CSV lines as raw-topic messages keyed and routed by device."""
-    messages, _ = lines_to_messages(read_table(spark, tables_dir, "reading_lines"))
-    return messages
+    """Station CSV lines written to a table of raw-topic messages, keyed and routed by device,
+    in line order; rejected lines go to a quarantine table. Returns the messages written."""
+    folder = work_folder(spark, "backfill")
+    messages, rejects = lines_to_messages(read_table(spark, tables_dir, "reading_lines"))
+    _landed(rejects, f"{folder}/quarantine")
+    return published(messages, f"{folder}/messages", ["file_name", "line_no"])
 
 
 def events_as_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +110,12 @@ def route_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, rejects = split_messages(read_table(spark, tables_dir, "raw_messages"))
-    return rejects
+    """Raw messages split into a table of valid readings and a quarantine table of rejects,
+    each with its reason; returns the rejects written."""
+    folder = work_folder(spark, "bad-rows")
+    valid, rejects = split_messages(read_table(spark, tables_dir, "raw_messages"))
+    _landed(valid, f"{folder}/valid")
+    return _landed(rejects, f"{folder}/quarantine")
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

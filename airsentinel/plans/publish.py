@@ -40,17 +40,25 @@ def write_messages(messages: DataFrame, target: str, order: Sequence[str], fmt:
                    options: dict[str, str] | None = None) -> None:
     """Write keyed messages so that each topic partition receives them in `order`.
 
-    Rows are shuffled by (topic, partition) and sorted by `order` inside each task, so a
-    device, which lives in one partition, is written in order. For `fmt="kafka"` the
-    `partition` column picks the topic partition and `target` is ignored in favour of the
-    per-row topic; other formats write a table partitioned by topic and partition.
+    For `fmt="kafka"` the `partition` column picks the topic partition and `target` is ignored
+    in favour of the per-row topic; one task writes each topic partition, as Kafka appends in
+    order of arrival. Other formats write a table partitioned by topic and partition, whose
+    files follow one another in `order`, so that any number of tasks can write one partition.
     """
-    ordered = (messages.repartition("topic", "partition")
-               .sortWithinPartitions("topic", "partition", *order))
+    position = ["topic", "partition"]
     if fmt == "kafka":
+        ordered = messages.repartition(*position).sortWithinPartitions(*position, *order)
         (ordered.select("key", "value", "topic", "partition")
          .write.format("kafka").options(**(options or {})).save())
     else:
-        (ordered.select("key", "value", "topic", "partition", *order)
+        ordered = (messages.repartitionByRange(*position, *order)
+                   .sortWithinPartitions(*position, *order))
+        (ordered
          .write.options(**(options or {})).mode("append")
          .partitionBy("topic", "partition").format(fmt).save(target))
+
+
+def published(messages: DataFrame, target: str, order: Sequence[str]) -> DataFrame:
+    """Write keyed messages to a table at `target` and return what it holds."""
+    write_messages(messages, target, order)
+    return messages.sparkSession.read.schema(messages.schema).parquet(target).select(*messages.columns)

@@ -21,7 +21,8 @@ from airsentinel.streaming import jobs
 from airsentinel.streaming.sources import read_message_stream
 
 CATCH_UP = {"availableNow": True}
-SCORED_OUTPUT = ["topic", "partition", "offset", "device_id", "event_time", "measurement",
+SCORED_OUTPUT = ["source_topic as topic", "source_partition as partition", "source_offset as offset",
+                 "key as device_id", "event_time", "measurement",
                  "prediction", "error", "anomaly", "prediction_next"]
 
 
@@ -65,7 +66,7 @@ def run_detector(spark: SparkSession, source: DataFrame, folder: str,
                                     trigger=CATCH_UP)
     _drain(scored)
     _drain(rejects)
-    return spark.read.parquet(f"{folder}/scored").select(*SCORED_OUTPUT)
+    return spark.read.parquet(f"{folder}/scored").selectExpr(*SCORED_OUTPUT)
 
 
 def detect_anomalies_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

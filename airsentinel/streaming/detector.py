@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from airsentinel.functions.encoding import measurement_bucket, season_centre
+from airsentinel.functions.encoding import device_bucket, season_centre
 from airsentinel.model.base import DeviceScorer, ModelSpec
 from airsentinel.operators.validation import classify_messages
 from airsentinel.schema import ENRICHED_TOPIC, SCORE_COLUMNS, SOURCE_COLUMNS, SOURCE_JSON_NAMES
@@ -71,12 +71,12 @@ def detect_anomalies(messages: DataFrame, spec: ModelSpec | None = None) -> Data
     """Scored readings of a message stream (or table): one row per valid message.
 
     Columns: topic, partition, offset, timestamp, device_id, event_time, measurement,
-    value (the message as JSON text, scores included) and the four scores.
+    value (the raw message as JSON text) and the four scores.
     """
     spec = spec or ModelSpec()
     ship_package(messages.sparkSession)
     valid = (classify_messages(messages).filter(F.col("reason") == "ok")
-             .withColumn("_bucket", measurement_bucket(F.col("measurement")))
+             .withColumn("_bucket", device_bucket(F.col("measurement"), F.col("device_id"), spec.ranges))
              .withColumn("_centre", season_centre(F.col("event_time")))
              .withColumn("value", F.col("_json"))
              .select(*INPUT_COLUMNS))
@@ -90,11 +90,20 @@ def quarantined(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "key", "value", "reason"))
 
 
-def enriched_messages(scored: DataFrame, topic: str = ENRICHED_TOPIC) -> DataFrame:
+def enriched_messages(scored: DataFrame, topic: str = ENRICHED_TOPIC, details: bool = False) -> DataFrame:
     """Scored readings as enriched-topic messages: key = device id, value = the 24 source
-    fields of the raw message with the four scores, topic = `topic`."""
+    fields of the raw message with the four scores, topic = `topic`.
+
+    With `details`, for tables, the raw message's position (source_topic, source_partition,
+    source_offset), timestamp, event_time, measurement and the scores follow as columns.
+    """
+    more = []
+    if details:
+        more = [*(F.col(c).alias(f"source_{c}") for c in ["topic", "partition", "offset"]),
+                "timestamp", "event_time", "measurement", *SCORE_COLUMNS]
     parsed = scored.withColumn("_p", F.from_json("value", PAYLOAD_SCHEMA))
     src = [F.col("_p").getField(j).alias(c) for j, c in zip(SOURCE_JSON_NAMES, SOURCE_COLUMNS)]
-    return (parsed.select("device_id", *src, *SCORE_COLUMNS)
+    return (parsed.select("topic", "partition", "offset", "timestamp", "event_time", "measurement",
+                          "device_id", *src, *SCORE_COLUMNS)
             .select(F.col("device_id").alias("key"), message_value().alias("value"),
-                    F.lit(topic).alias("topic")))
+                    F.lit(topic).alias("topic"), *more))

@@ -42,9 +42,9 @@ def start_detector(messages: DataFrame, sink: str, checkpoint: str, spec: ModelS
                    sink_options: dict[str, str] | None = None) -> StreamingQuery:
     """Score a message stream and write scored readings.
 
-    With sink_format="kafka", keyed enriched messages go to the topic named in
-    `sink_options["topic"]` (default: the enriched topic); otherwise the scored rows land
-    in a table at `sink`. Offsets and every device's model are in `checkpoint`.
+    Scored readings become messages keyed by device. With sink_format="kafka" they go to the
+    topic named in `sink_options["topic"]` (default: the enriched topic); otherwise they land
+    in a table at `sink`, with the columns that `enriched_messages` adds for tables. Offsets and every device's model are in `checkpoint`.
     """
     scored = detect_anomalies(messages, spec)
     if sink_format == "kafka":
@@ -52,7 +52,8 @@ def start_detector(messages: DataFrame, sink: str, checkpoint: str, spec: ModelS
         topic = opts.pop("topic", ENRICHED_TOPIC)
         out = enriched_messages(scored, topic)
         return _write(out, sink, checkpoint, trigger, "kafka", options=opts)
-    return _write(scored, sink, checkpoint, trigger, sink_format, options=sink_options)
+    return _write(enriched_messages(scored, details=True), sink, checkpoint, trigger, sink_format,
+                  options=sink_options)
 
 
 BATCH_REPORT_SCHEMA = ("run int, batch_id long, rows long, devices_updated long, "
@@ -178,9 +179,9 @@ def start_chart_tail(messages: DataFrame, table: str, checkpoint: str, size: int
                      trigger: dict | None = None) -> StreamingQuery:
     """Keep the chart's tail: the `size` latest scored rows with their arrival index x.
 
-    Each micro-batch numbers its rows after all earlier ones (x continues from the count
-    so far), merges its newest `size` rows with the previous tail and keeps the newest
-    `size`. The tail and the running count are written under `batch_id=<id>`, so a
+    Each micro-batch merges its `size` rows of the largest offsets with the previous tail,
+    keeps the `size` largest of both and numbers them so that the last one's x is the count of
+    all rows so far less one; the order in which files arrive makes no difference. The tail and the running count are written under `batch_id=<id>`, so a
     replayed batch rewrites the same version and nothing is counted twice.
     """
     spark = messages.sparkSession
@@ -192,17 +193,16 @@ def start_chart_tail(messages: DataFrame, table: str, checkpoint: str, size: int
         earlier = _latest_version(spark, table, below=batch_id)
         if earlier is not None:
             prev = spark.read.parquet(f"{table}/batch_id={earlier}")
-            prev_tail = prev.drop("total")
+            prev_tail = prev.drop("total", "x")
             head = prev.select("total").limit(1).collect()
             prev_total = head[0][0] if head else 0
-        count = rows.count()
-        newest = Window.orderBy(F.col("offset").desc(), F.col("partition").desc(), F.col("topic").desc())
-        top = (rows.orderBy(F.col("offset").desc(), F.col("partition").desc(), F.col("topic").desc())
-               .limit(size)
-               .withColumn("x", F.lit(prev_total + count).cast("long") - F.row_number().over(newest)))
+        total = F.lit(prev_total + rows.count()).cast("long")
+        newest = [F.col(c).desc() for c in ("offset", "partition", "topic")]
+        top = rows.orderBy(*newest).limit(size)
         merged = top if prev_tail is None else prev_tail.unionByName(top)
-        tail = merged.orderBy(F.col("x").desc()).limit(size)
-        (tail.withColumn("total", F.lit(prev_total + count).cast("long"))
+        tail = (merged.orderBy(*newest).limit(size)
+                .withColumn("x", total - F.row_number().over(Window.orderBy(*newest))))
+        (tail.withColumn("total", total)
          .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
 
     return (messages.writeStream.option("checkpointLocation", checkpoint)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from airsentinel.functions.columns import event_time, java_string_hash, measurement, route_partition
-from airsentinel.functions.encoding import measurement_bits, measurement_bucket, season_bits, season_centre
+from airsentinel.functions.encoding import device_bucket, measurement_bits, measurement_bucket, season_bits, season_centre
 
 
 def test_java_string_hash_and_partition(spark):
@@ -79,3 +79,10 @@ def test_season_ring_wraps(spark):
     assert [r.c for r in rows] == [0, 123]
     first, last = set(rows[0].b), set(rows[1].b)
     assert len(first) == len(last) == 31 and len(first & last) == 30
+
+
+def test_device_buckets_follow_the_range_of_their_parameter(spark):
+    df = spark.createDataFrame([("1-2-3-44201-1", 0.05), ("1-2-3-62101-1", 0.05), ("1-2-3-62101-1", 25.0),
+                                ("1-2-3-62101-1", 80.0), ("user", 0.02)], "d string, x double")
+    got = [r[0] for r in df.select(device_bucket(F.col("x"), F.col("d"), [("62101", 0.0, 50.0)])).collect()]
+    assert got == [50, 0, 50, 100, 20]

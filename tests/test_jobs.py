@@ -119,3 +119,37 @@ def test_device_tail_recency(spark):
     assert counts == {"a": 501, "b": 400}
     last_a = got[(got.device_id == "a") & (got.recency == 1)]["offset"].item()
     assert last_a == 1199 and math.isclose(got["recency"].max(), 501)
+
+
+def test_published_messages_keep_their_order_in_each_partition(spark, data_root, scratch):
+    from airsentinel.plans.publish import published
+    from airsentinel.sources.messages import to_raw_topic
+
+    readings = spark.read.parquet(f"{data_root}/sf0.001/readings.parquet")
+    messages = to_raw_topic(readings).select("seq", "key", "value", "topic", "partition")
+    out = published(messages.repartition(5), f"{scratch}/messages", ["seq"])
+    assert out.dtypes == messages.dtypes
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, messages.collect()))
+    stored = (out.select("partition", "seq", F.input_file_name().alias("file"),
+                         F.monotonically_increasing_id().alias("row")).toPandas())
+    stored = stored.sort_values(["partition", "file", "row"])
+    assert all(s.is_monotonic_increasing for _, s in stored.groupby("partition")["seq"])
+
+
+def test_chart_tail_follows_offsets_whatever_order_files_arrive_in(spark, data_root, scratch):
+    from airsentinel.schema import ENRICHED_TOPIC
+    from airsentinel.streaming import jobs
+    from airsentinel.streaming.sources import read_message_stream
+
+    messages = spark.read.parquet(f"{data_root}/sf0.001/enriched_messages.parquet")
+    half = messages.approxQuantile("offset", [0.5], 0.0)[0]
+    tails = []
+    for name, parts in {"whole": [F.lit(True)], "late": [F.col("offset") > half, F.col("offset") <= half]}.items():
+        for k, part in enumerate(parts):
+            messages.where(part).coalesce(1).write.parquet(f"{scratch}/{name}/landing/drop-{k}")
+            source = read_message_stream(spark, f"{scratch}/{name}/landing/drop-*/*.parquet", ENRICHED_TOPIC)
+            jobs.start_chart_tail(source, f"{scratch}/{name}/table", f"{scratch}/{name}/checkpoint",
+                                  trigger={"availableNow": True}).awaitTermination()
+        rows = jobs.read_chart_tail(spark, f"{scratch}/{name}/table").collect()
+        tails.append(sorted((r.series, r.x, str(r.y)) for r in rows))
+    assert tails[0] and tails[0] == tails[1]

@@ -91,6 +91,10 @@ def test_stream_with_restarts_equals_batch(spark, scratch):
     assert streamed == table
     rejects = spark.read.parquet(f"{scratch}/detector/quarantine").collect()
     assert sorted(r.reason for r in rejects) == ["bad_json", "bad_measurement"]
+    for r in spark.read.parquet(f"{scratch}/detector/scored").collect():
+        value = json.loads(r.value)
+        assert r.key == "-".join(value[c] for c in SOURCE_JSON_NAMES[:5])
+        assert tuple(value[c] for c in ["prediction", "error", "anomaly", "predictionNext"]) == table[r.source_offset]
 
 
 def test_last_value_stream_restart_equals_one_run(spark, scratch):
