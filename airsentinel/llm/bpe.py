@@ -45,7 +45,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes pieces of text with a vocabulary of ranked tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000):
         self.ranks, self.max_states = ranks, max_states
         self.token = {rank: data for data, rank in ranks.items()}
         self.next: list[dict[int, int]] = [{}]
@@ -72,7 +72,7 @@ class Transducer:
         """Whether merging the two tokens' bytes gives just them (or `token` alone)."""
         known = self.joins.get((before, token))
         if known is None:
-            if len(self.joins) > 1_000_000:
+            if len(self.joins) > 400_000:
                 self.joins.clear()
             pair = [token] if before == NONE else [before, token]
             known = self.joins[before, token] = (before == NONE or self._stays(NONE, token)) and (
