@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-#: A space or newline inside a longer run of white space, where no piece starts.
-INNER_SPACE = re.compile(r"\s[ \n]\s")
+#: A space or newline inside a longer run of white space or at the end of one that ends the
+#: text, where no piece starts.
+INNER_SPACE = re.compile(r"\s[ \n](?:\s|\Z)")
 
 
 class ChunkIds(dict):
