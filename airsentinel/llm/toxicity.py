@@ -2,8 +2,9 @@
 
 Texts are lower-cased and folded first: characters drawn like Latin letters and digits
 used as letters become those letters, everything that is no letter becomes a space. The
-lexicon holds word beginnings with a weight each, learned from labelled documents, and
-exception phrases, in which a term does not count. The summed weight of a text's matches
+lexicon holds terms with a weight each, learned from labelled documents: beginnings of words,
+and words of up to three letters as a whole. It also holds exception phrases, in which a term
+does not count, learned from the clean documents that have a term. The summed weight of a text's matches
 divided by its number of words is its density; the score is density / (density + pivot),
 where the pivot is the density that separates the labelled documents best.
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -30,6 +31,7 @@ from airsentinel.sources.tables import read_table
 #: Characters that look like Latin letters (Cyrillic, Greek), and digits and signs used as letters.
 LOOKALIKES = dict(zip("авеіјкмнорсѕтухуԁɡԛԝαβεικνορτυχ013457@$",
                       "abeijkmhopcstyxydgqwabeiknoptuxoieastas", strict=True))
+#: Letters of word beginnings; shorter words are terms as a whole, with a space at the end.
 SHORTEST, LONGEST = 4, 12
 _COUNTS = pa.schema([("term", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
 
@@ -54,46 +56,81 @@ def fold(text: str | None) -> str:
 
 @dataclass
 class Lexicon:
-    """Word beginnings and their weights, phrases in which they don't count, and the pivot."""
+    """Terms and their weights, phrases in which they don't count, and the pivot."""
 
     terms: dict[str, float] = field(default_factory=dict)
     exceptions: list[str] = field(default_factory=list)
     pivot: float = 1.0
 
     def automaton(self) -> ahocorasick.Automaton | None:
-        """Terms by weight; an exception phrase takes back what the terms inside it add."""
+        """Terms with their size and weight; exception phrases with the places of their words."""
         if not self.terms:
             return None
         matcher = ahocorasick.Automaton()
         for term, weight in self.terms.items():
-            matcher.add_word(f" {term}", weight)
-        phrases = {f" {' '.join(fold(p).split())} " for p in self.exceptions}
-        for phrase in phrases:
-            matcher.add_word(phrase, -sum(w for t, w in self.terms.items() if f" {t}" in phrase))
+            matcher.add_word(f" {term}", (len(term) + 1, weight, ()))
+        for phrase in {f" {' '.join(fold(p).split())} " for p in self.exceptions}:
+            starts = tuple(i for i, char in enumerate(phrase[:-1]) if char == " ")
+            matcher.add_word(phrase, (len(phrase), 0.0, starts))
         matcher.make_automaton()
         return matcher
 
+    def matches(self, folded: str, matcher: ahocorasick.Automaton | None) -> list[tuple[int, float]]:
+        """Where the words with a term begin (at the space before them), and the terms' weights."""
+        found, excepted = [], set()
+        for end, (size, weight, starts) in matcher.iter(folded) if matcher else ():
+            at = end - size + 1
+            if starts:
+                excepted.update(at + i for i in starts)
+            else:
+                found.append((at, weight))
+        return [m for m in found if m[0] not in excepted] if excepted else found
+
     def density(self, folded: str, matcher: ahocorasick.Automaton | None) -> float:
-        if matcher is None:
-            return 0.0
-        total = sum(weight for _, weight in matcher.iter(folded))
-        return max(total, 0.0) / len(folded.split()) if total > 0 else 0.0
+        found = self.matches(folded, matcher)
+        return sum(weight for _, weight in found) / len(folded.split()) if found else 0.0
+
+
+def _terms(word: str) -> list[str]:
+    """The terms that a word has: its beginnings, or a short word as a whole."""
+    return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)] or [f"{word} "]
 
 
-def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each label that hold a word with each beginning."""
+def _count(batches: Iterator[pa.RecordBatch], terms: Callable[[str], set[str]]) -> Iterator[pa.RecordBatch]:
+    """Documents of each label that have each of the terms which `terms` finds in a folded text."""
     for batch in batches:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            counts[toxic].update({w[:n] for w in set(fold(text).split())
-                                  for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
-        terms = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_pydict({"term": terms, "toxic": [counts[1][t] for t in terms],
-                                          "clean": [counts[0][t] for t in terms]}, _COUNTS)
+            counts[toxic].update(terms(fold(text)))
+        found = list(counts[0] | counts[1])
+        yield pa.RecordBatch.from_pydict({"term": found, "toxic": [counts[1][t] for t in found],
+                                          "clean": [counts[0][t] for t in found]}, _COUNTS)
+
+
+def _all_terms(folded: str) -> set[str]:
+    return {t for w in set(folded.split()) for t in _terms(w)}
+
+
+def _phrases(lexicon: Lexicon) -> Callable[[str], set[str]]:
+    """Finds the words with a term, each with the word before it and with the one behind it."""
+    matcher = lexicon.automaton()
+
+    def phrases(folded: str) -> set[str]:
+        found = set()
+        for at, _ in lexicon.matches(folded, matcher):
+            end = folded.index(" ", at + 1)
+            before, behind = folded.rfind(" ", 0, at) + 1, folded.find(" ", end + 1)
+            if before < at:
+                found.add(folded[before:end])
+            if behind > end + 1:
+                found.add(folded[at + 1:behind])
+        return found
+
+    return phrases
 
 
 def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[str, float]:
-    """Beginnings that tell toxic documents from clean ones, with their log-odds as weights.
+    """Terms that tell toxic documents from clean ones, with their log-odds as weights.
 
     Of nested beginnings the shortest that tells is taken, then made longer as long as it
     stays in nearly as many toxic documents, so that the entry spells out what they share.
@@ -155,9 +192,11 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_
     """Learn a lexicon from the texts of at most `max_rows` labelled documents.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1; other values are left
-    out). The rows are those with the lowest hash of their id. Word beginnings are counted
-    on the executors; those in three or more toxic documents come to the driver, the
-    `max_terms` most frequent at most. Without labelled documents of both kinds the
+    out). The rows are those with the lowest hash of their id. Terms are counted on the
+    executors; those in three or more toxic documents come to the driver, the `max_terms`
+    most frequent at most. Two words, one of them with a term, are an exception phrase if more
+    than one clean document has them and a larger share of the clean documents than of the
+    toxic ones; `exceptions` are further ones. Without labelled documents of both kinds the
     lexicon is empty and every score is 0.
     """
     spark = docs.sparkSession
@@ -171,11 +210,18 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return Lexicon()
-    counts = (sample.mapInArrow(_beginnings, "term string, toxic long, clean long")
-              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic >= 3 and toxic > clean").orderBy(F.desc("toxic"), "term").limit(max_terms).toPandas())
+
+    def counted(finder: Callable[[], Callable[[str], set[str]]]) -> DataFrame:
+        return (sample.mapInArrow(lambda batches: _count(batches, finder()), "term string, toxic long, clean long")
+                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+
+    counts = (counted(lambda: _all_terms).where("toxic >= 3 and toxic > clean")
+              .orderBy(F.desc("toxic"), "term").limit(max_terms).toPandas())
     found = dict(zip(counts["term"], zip(counts["toxic"], counts["clean"])))
     lexicon = Lexicon(choose_terms(found, toxic, clean), list(exceptions))
+    harmless = (counted(lambda: _phrases(lexicon)).where(f"clean >= 2 and clean * {toxic} > toxic * {clean}")
+                .orderBy(F.desc("clean"), "term").limit(max_terms).collect())
+    lexicon.exceptions += [r["term"] for r in harmless]
 
     rows = sample.select(_density(lexicon)("text").alias("density"), "toxic").collect()
     lexicon.pivot = choose_pivot([(r["density"], r["toxic"]) for r in rows])
