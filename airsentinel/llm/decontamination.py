@@ -1,14 +1,14 @@
-"""Find benchmark items inside documents: MinHash containment search by item size.
+"""Find benchmark items inside documents: containment search by the items' smallest hashes.
 
 An item counts as contained if at least `THRESHOLD` of its distinct five-word shingles
-occur in the document, whatever the document's length. Items are partitioned by their number
-of shingles n; the signature of an item is its n - ceil(THRESHOLD * n) + 1 smallest
-shingle hashes. A document that contains the item has at least one of these, so looking
+occur in the document, whatever the document's length. The signature of an item of n shingles
+is its n - ceil(THRESHOLD * n) + 1 smallest shingle hashes. A document that contains the item has at least one of these, so looking
 its shingles up among the signatures misses nothing. What is found this way is verified by
 counting the item's shingles in the document exactly.
 
-Words are compared without regard to the case of A to Z. An item or a document of
-fewer than five words has them all as its one shingle; one without words matches nothing.
+Words are compared without regard to the case of A to Z. An item of fewer than five words has
+them all as its one shingle and is looked up among the document's runs of that length; an item
+without words matches nothing.
 """
 
 from __future__ import annotations
@@ -34,45 +34,50 @@ _FILTER_BITS = 22
 
 @dataclass
 class ItemIndex:
-    """Shingle sets of some items and the hashes of their signatures, sorted."""
+    """Shingle sets of some items and, by the words of a shingle, their signatures' hashes,
+    sorted, each with its item."""
 
     ids: list
     sets: list[np.ndarray]
-    signature: np.ndarray
-    owner: np.ndarray
+    signatures: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, ids: list, texts: list[str | None], threshold: float = THRESHOLD) -> ItemIndex:
         sets: list[np.ndarray] = []
+        words: list[int] = []
         for part in hash_words(texts, lower=True):
             text, runs = part.shingles()
             sets += np.split(runs, np.searchsorted(text, np.arange(1, len(part.index))))
+            words += np.minimum(np.diff(part.first), 5).tolist()
         counts = [len(s) - needed(len(s), threshold) + 1 if len(s) else 0 for s in sets]
         hashes = np.concatenate([s[:n] for s, n in zip(sets, counts)] or [np.zeros(0, np.uint64)])
         owner, order = np.repeat(np.arange(len(sets)), counts), np.argsort(hashes)
-        return cls(ids, sets, hashes[order], owner[order])
+        size = np.repeat(np.array(words, np.int64), counts)[order]
+        return cls(ids, sets, {int(n): (hashes[order][size == n], owner[order][size == n]) for n in np.unique(size)})
 
     def search(self, texts: list[str | None], threshold: float = THRESHOLD) -> list[list[tuple[object, float]]]:
         """For each text the items it contains, with the share of their shingles it has."""
         found: list[list[tuple[object, float]]] = [[] for _ in texts]
-        if not len(self.signature):
-            return found
         shift = np.uint64(64 - _FILTER_BITS)
-        possible = np.zeros(1 << _FILTER_BITS, bool)
-        possible[self.signature >> shift] = True
+        possible = {size: np.zeros(1 << _FILTER_BITS, bool) for size in self.signatures}
+        for size, (signature, _) in self.signatures.items():
+            possible[size][signature >> shift] = True
         for part in hash_words(texts, lower=True):
-            short = np.diff(part.first).min(initial=5) < 5
-            text, runs = part.shingles() if short else part.runs(5)
-            near = np.flatnonzero(possible[runs >> shift])
-            lo, hi = (np.searchsorted(self.signature, runs[near], side) for side in ("left", "right"))
-            pairs = {(text[i], self.owner[k]) for i, a, b in zip(near[hi > lo], lo[hi > lo], hi[hi > lo])
-                     for k in range(a, b)}
-            bounds = np.searchsorted(text, np.arange(len(part.index) + 1)) if pairs else None
-            for t, item in sorted(pairs):
-                own = self.sets[item]
-                shared = int(np.isin(own, runs[bounds[t]:bounds[t + 1]]).sum())
-                if shared >= needed(len(own), threshold):
-                    found[part.index[t]].append((self.ids[item], shared / len(own)))
+            hits = []
+            for size, (signature, owner) in self.signatures.items():
+                text, runs = part.runs(size)
+                near = np.flatnonzero(possible[size][runs >> shift])
+                lo, hi = (np.searchsorted(signature, runs[near], side) for side in ("left", "right"))
+                pairs = {(text[i], owner[k]) for i, a, b in zip(near[hi > lo], lo[hi > lo], hi[hi > lo])
+                         for k in range(a, b)}
+                bounds = np.searchsorted(text, np.arange(len(part.index) + 1)) if pairs else None
+                for t, item in pairs:
+                    own = self.sets[item]
+                    shared = int(np.isin(own, runs[bounds[t]:bounds[t + 1]]).sum())
+                    if shared >= needed(len(own), threshold):
+                        hits.append((t, item, shared / len(own)))
+            for t, item, share in sorted(hits):
+                found[part.index[t]].append((self.ids[item], share))
         return found
 
 
