@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding with a lazily built finite-state transducer.
 
 A token sequence is what merging by rank yields exactly if every token, and every pair of
-neighbours, stays as it is when merged alone. So each prefix of a piece has one
-encoding, known from its last token, and a transducer can read bytes from left to right: its
-state holds the tokens still in progress (nodes of a trie of the vocabulary) and, for each,
-the tokens before it that are not settled. A token is emitted once all that is in progress
-agrees on it, which takes no more bytes than the longest token has. States and
-their transitions are made when a text first needs them and kept for later ones.
+neighbours, stays as it is when merged alone. So a transducer can read bytes from left to right:
+its state is the last token, and from there it may emit any token that stays beside it. It looks
+ahead as far as the bytes spell the beginning of some token, which is no further than the longest
+token, and emits the longest one that stays; each prefix of a piece has one encoding only, so
+a place from which nothing leads on is left for good. Which tokens a state can emit for what lies
+ahead is worked out when a text first needs it and kept for later ones.
 
 Decoding joins the tokens' bytes; `TextStream` turns them into text as they arrive and
 holds back the bytes of an unfinished character.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -34,6 +33,8 @@ from airsentinel.sources.tables import read_table
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
                       .replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 NONE = -1
+#: Above all ranks: the rank of what is no token.
+UNKNOWN = 1 << 60
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,103 +46,111 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes pieces of text with a vocabulary of ranked tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000):
-        self.ranks, self.max_states = ranks, max_states
+    def __init__(self, ranks: dict[bytes, int], max_moves: int = 300_000):
+        self.ranks, self.max_moves = ranks, max_moves
         self.token = {rank: data for data, rank in ranks.items()}
-        self.next: list[dict[int, int]] = [{}]
+        self.next: dict[int, int] = {}  # (node, byte) to node, in a trie of the tokens
         self.ends: list[int] = [NONE]
         for data, rank in ranks.items():
             node = 0
             for byte in data:
-                if byte not in self.next[node]:
-                    self.next[node][byte] = len(self.next)
-                    self.next.append({})
+                node = self.next.setdefault(node << 8 | byte, len(self.ends))
+                if node == len(self.ends):
                     self.ends.append(NONE)
-                node = self.next[node][byte]
             self.ends[node] = rank
-        self.joins: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[bytes, list[int]] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.states: list[tuple] = [((0, (NONE,)),)]
-        self.numbers: dict[tuple, int] = {self.states[0]: 0}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.edges: dict[int, tuple[tuple[int, ...], tuple[int, ...]]] = {}
+        self.moves: dict[int, tuple[int, ...]] = {}
+        self.pieces: dict[bytes, tuple[int, ...]] = {}
+
+    def _edges(self, token: int) -> tuple[tuple[int, ...], tuple[int, ...]]:
+        """The tokens that are in turn the first, and the last, part of `token` while its bytes are
+        merged; both end with the token itself, or are empty if merging does not yield it."""
+        known = self.edges.get(token)
+        if known is None:
+            parts = [bytes([byte]) for byte in self.token[token]]
+            first, last = [parts[0]], [parts[-1]]
+            while len(parts) > 1:
+                rank, i = min((self.ranks.get(a + b, UNKNOWN), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == UNKNOWN:
+                    break
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                if i == 0:
+                    first.append(parts[0])
+                if i == len(parts) - 1:
+                    last.append(parts[-1])
+            known = self.edges[token] = ((), ()) if len(parts) > 1 else (
+                tuple(self.ranks[p] for p in first), tuple(self.ranks[p] for p in last))
+        return known
 
     def _stays(self, before: int, token: int) -> bool:
-        """Whether merging the two tokens' bytes gives just them (or `token` alone)."""
-        known = self.joins.get((before, token))
-        if known is None:
-            if len(self.joins) > 400_000:
-                self.joins.clear()
-            pair = [token] if before == NONE else [before, token]
-            known = self.joins[before, token] = (before == NONE or self._stays(NONE, token)) and (
-                self._merge(b"".join(map(self.token.get, pair))) == pair)
+        """Whether merging the two tokens' bytes gives just them (or `token` alone).
+
+        It does not if the parts at their border are merged with each other before either of
+        them becomes part of a larger one on its own side; of equal ranks the left one is first.
+        """
+        right = self._edges(token)[0]
+        if before == NONE or not right:
+            return bool(right)
+        left, i, j = self._edges(before)[1], 0, 0
+        while True:
+            across = self.ranks.get(self.token[left[i]] + self.token[right[j]], UNKNOWN)
+            grown_left = left[i + 1] if i + 1 < len(left) else UNKNOWN
+            grown_right = right[j + 1] if j + 1 < len(right) else UNKNOWN
+            if across < grown_left and across <= grown_right:
+                return False
+            if grown_left == grown_right == UNKNOWN:
+                return True
+            if grown_left <= grown_right:
+                i += 1
+            else:
+                j += 1
+
+    def _move(self, state: int, spelled: bytes) -> tuple[int, ...]:
+        """Tokens that `spelled` begins with and that stay beside the last one, longest first."""
+        node, found = 0, []
+        for byte in spelled:
+            node = self.next[node << 8 | byte]
+            if self.ends[node] != NONE and self._stays(state, self.ends[node]):
+                found.append(self.ends[node])
+        if len(self.moves) >= self.max_moves:
+            self.moves.clear()
+        known = self.moves[(state + 1) << 32 | node] = tuple(found[::-1])
         return known
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Merge neighbours by rank, the lowest first, until none is left; for short data."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after one more byte and the tokens that are settled by it."""
-        live, whole = [], None
-        following, ends, joins = self.next, self.ends, self.joins
-        for node, path in self.states[state]:
-            node = following[node].get(byte)
-            if node is None:
-                continue
-            if following[node]:
-                live.append((node, path))
-            token = ends[node]
-            if whole is None and token != NONE:
-                stays = joins.get((path[-1], token))
-                if self._stays(path[-1], token) if stays is None else stays:
-                    whole = (*path, token)
-        live.append((0, whole))
-        agreed = 1  # tokens that all paths begin with, the one before them included
-        shortest = min([path for _, path in live], key=len)
-        while agreed < len(shortest) and all([path[agreed] == shortest[agreed] for _, path in live]):
-            agreed += 1
-        settled = shortest[1:agreed]
-        if settled:
-            live = [(node, path[agreed - 1:]) for node, path in live]
-        key = tuple(live)
-        number = self.numbers.get(key)
-        if number is None:
-            number = self.numbers[key] = len(self.states)
-            self.states.append(key)
-            self.moves.append({})
-        self.moves[state][byte] = number, settled
-        return number, settled
-
-    def encode_piece(self, piece: bytes) -> list[int]:
+    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece; a piece that is a token itself is that token."""
         if piece in self.ranks:
-            return [self.ranks[piece]]
+            return (self.ranks[piece],)
         known = self.pieces.get(piece)
         if known is None:
-            known = self._run(piece)
-            if len(self.pieces) >= self.max_states:
+            known = tuple(self._run(piece))
+            if len(self.pieces) >= self.max_moves:
                 self.pieces.clear()
             if len(piece) <= 64:
                 self.pieces[piece] = known
         return known
 
     def _run(self, piece: bytes) -> list[int]:
-        if len(self.states) > self.max_states:
-            self._forget()
-        state, out, moves = 0, [], self.moves
-        for byte in piece:
-            state, settled = moves[state].get(byte) or self._move(state, byte)
-            out += settled
-        return [*out, *self.states[state][-1][1][1:]]
+        following, moves, token, size = self.next, self.moves, self.token, len(piece)
+        at, state, out, closed = 0, NONE, [], set()
+        while at < size:
+            node, ahead = 0, at
+            while ahead < size and (deeper := following.get(node << 8 | piece[ahead])) is not None:
+                node, ahead = deeper, ahead + 1
+            options = moves.get((state + 1) << 32 | node)
+            if options is None:
+                options = self._move(state, piece[at:ahead])
+            for state in options:
+                end = at + len(token[state])
+                if end not in closed:
+                    out.append(state)
+                    at = end
+                    break
+            else:
+                closed.add(at)
+                at -= len(token[out.pop()])
+                state = out[-1] if out else NONE
+        return out
 
 
 class Codec:
@@ -178,7 +187,6 @@ _CODECS: dict[str, Codec] = {}
 def _codec(ranks) -> Codec:
     """The worker process's codec with all that it has learned; another vocabulary replaces it."""
     if ranks.id not in _CODECS:
-        gc.disable()  # states and ids form no cycles, and searching millions of them takes long
         _CODECS.clear()
         _CODECS[ranks.id] = Codec(ranks.value)
     return _CODECS[ranks.id]
