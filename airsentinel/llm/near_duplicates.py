@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airsentinel.llm.components import connected_components
+from airsentinel.llm.components import connected_components, joined
 from airsentinel.llm.packed import pack, row_type, unpack
 from airsentinel.llm.shingles import Words, hash_words, mix
 from airsentinel.session import ensure_checkpoint_dir, ship_package
@@ -40,6 +40,11 @@ KEYS, VALUES = 100, 6
 #: Shingles of the documents of a page, and children of a tree node.
 PAGE_SHINGLES = 1 << 18
 FANOUT = 8
+#: Bytes of a page's bitmaps, and pairs of tree nodes that are looked at together.
+PAGE_BYTES = 1 << 25
+NODE_PAIRS = 1 << 15
+#: Parts of a batch's shingles that are sorted one after the other.
+SORTED_APART = 4
 _COUNTS = {"set_ids": "<i8", "shared": "<u4"}
 
 
@@ -77,17 +82,15 @@ def _scatter(partitions: int):
                 chosen = hashes < SENT_BELOW
                 runs.append(hashes[chosen])
                 owners.append(ids[text[chosen]])
-            runs, owners, shared = _shared(np.concatenate(runs), np.concatenate(owners))
-            told, counts = np.unique(owners[shared], return_counts=True)
-            first = shared & np.concatenate([[True], runs[1:] != runs[:-1]])[:len(runs)]
-            runs, owners = (np.concatenate([runs[~shared], runs[first]]),
-                            np.concatenate([owners[~shared], np.zeros(first.sum(), np.int64)]))
-            target = (mix(runs) % np.uint64(partitions)).astype(np.int64)
-            order = np.lexsort((owners, target))
-            runs, owners, target = runs[order], owners[order], target[order]
-            cuts = np.flatnonzero(np.diff(target)) + 1
-            rows = [(int(t[0]), r.tobytes(), *_packed(o)) for t, r, o in
-                    zip(np.split(target, cuts), np.split(runs, cuts), np.split(owners, cuts)) if len(t)]
+            runs, owners = np.concatenate(runs), np.concatenate(owners)
+            target = (mix(runs) % np.uint64(partitions)).astype(np.int32)
+            told, rows = [np.zeros(0, np.int64)], []
+            for group in range(SORTED_APART):  # so that only a part of the batch is sorted at once
+                here = target % SORTED_APART == group
+                knowing, packed = _by_target(runs[here], owners[here], partitions)
+                told.append(knowing)
+                rows += packed
+            told, counts = np.unique(np.concatenate(told), return_counts=True)
             if len(told):
                 rows.append((int(told[0]) % partitions, b"", told.tobytes(), counts.astype("<u4").tobytes()))
             if rows:
@@ -97,6 +100,21 @@ def _scatter(partitions: int):
     return run
 
 
+def _by_target(runs: np.ndarray, owners: np.ndarray, partitions: int) -> tuple[np.ndarray, list[tuple]]:
+    """The owner of each shingle known to be shared, and rows that take the shingles to their partitions."""
+    runs, owners, shared = _shared(runs, owners)
+    first = shared & np.concatenate([[True], runs[1:] != runs[:-1]])[:len(runs)]
+    told = owners[shared]
+    runs, owners = (np.concatenate([runs[~shared], runs[first]]),
+                    np.concatenate([owners[~shared], np.zeros(first.sum(), np.int64)]))
+    target = (mix(runs) % np.uint64(partitions)).astype(np.int64)
+    order = np.lexsort((owners, target))
+    runs, owners, target = runs[order], owners[order], target[order]
+    cuts = np.flatnonzero(np.diff(target)) + 1
+    return told, [(int(t[0]), r.tobytes(), *_packed(o)) for t, r, o in
+                  zip(np.split(target, cuts), np.split(runs, cuts), np.split(owners, cuts)) if len(t)]
+
+
 def _packed(owners: np.ndarray) -> tuple[bytes, bytes]:
     new = np.flatnonzero(np.diff(owners, prepend=owners[0] + 1))
     return owners[new].tobytes(), np.diff(new, append=len(owners)).astype("<u4").tobytes()
@@ -168,74 +186,110 @@ def _set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["set_id", "shingles", "keys"])
 
 
+class _Tree:
+    """Levels from the leaves up: bitmaps, smallest and largest size of the sets below each node."""
+
+    def __init__(self, members: np.ndarray, bits: np.ndarray, sizes: np.ndarray):
+        self.members = members
+        self.levels = [(bits[members], sizes[members], sizes[members])]
+        while len(self.levels[-1][0]) > 1:
+            b, low, high = self.levels[-1]
+            at = np.arange(0, len(b), FANOUT)
+            self.levels.append((np.bitwise_or.reduceat(b, at, axis=0), np.minimum.reduceat(low, at),
+                                np.maximum.reduceat(high, at)))
+
+    def groups(self, group: np.ndarray) -> list[np.ndarray]:
+        """By level, the one group that all sets below a node belong to, or -1."""
+        levels = [group[self.members]]
+        for _ in self.levels[1:]:
+            at = np.arange(0, len(levels[-1]), FANOUT)
+            low, high = (f.reduceat(levels[-1], at) for f in (np.minimum, np.maximum))
+            levels.append(np.where(low == high, low, -1))
+        return levels
+
+
 def tree_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
-    """Links between the sets numbered `left` and `right`, found by a walk down both trees.
+    """Links that connect all sets that links between `left` and `right` connect, found by a
+    walk down both trees.
 
-    Bitmaps have one bit for each distinct shingle of the sets at hand, so the overlap of two
-    leaves is exact.
+    Bitmaps have one bit for each shingle that two sets at hand have, so the overlap of two
+    leaves is exact. Pairs of nodes below which all sets are connected already are left out,
+    so a large group of sets that all link takes no more steps than it needs to connect them.
     """
-    universe, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    width = (len(universe) + 63) // 64
     sizes = np.array([len(s) for s in sets])
+    shingles, numbers, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.cumsum(owners > 1) - 1
+    common = owners[numbers] > 1
+    owner, numbers = np.repeat(np.arange(len(sets)), sizes)[common], place[numbers[common]]
+    width = max(1, (int((owners > 1).sum()) + 63) // 64)
     bits = np.zeros((len(sets), width * 8), np.uint8)
-    np.bitwise_or.at(bits, (np.repeat(np.arange(len(sets)), sizes), numbers >> 3),
-                     (1 << (numbers & 7)).astype(np.uint8))
+    np.bitwise_or.at(bits, (owner, numbers >> 3), (1 << (numbers & 7)).astype(np.uint8))
     bits = bits.view(np.uint64)
 
-    def tree(members: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Levels from the leaves up: bitmaps, smallest and largest size of each node."""
-        levels = [(bits[members], sizes[members], sizes[members])]
-        while len(levels[-1][0]) > 1:
-            b, low, high = levels[-1]
-            at = np.arange(0, len(b), FANOUT)
-            levels.append((np.bitwise_or.reduceat(b, at, axis=0), np.minimum.reduceat(low, at),
-                           np.maximum.reduceat(high, at)))
-        return levels
-
     # Similar sets lie together when sorted by size and smallest shingle.
     by_size = lambda members: members[np.lexsort(([sets[i][0] for i in members], sizes[members]))]
     left, right = by_size(left), by_size(right)
-    trees = tree(left), tree(right)
-    depth = max(map(len, trees)) - 1
-    a = b = np.zeros(1, np.int64)
-    for level in range(depth, -1, -1):
-        (bits_a, low_a, high_a), (bits_b, low_b, high_b) = (t[min(level, len(t) - 1)] for t in trees)
-        if level < depth:
-            down = [(level + 1 < len(t), len(t[min(level, len(t) - 1)][0])) for t in trees]
-            step_a, step_b = (np.arange(FANOUT if split else 1) for split, _ in down)
-            a, b = ((a * len(step_a))[:, None, None] + step_a[:, None] + 0 * step_b,
-                    (b * len(step_b))[:, None, None] + 0 * step_a[:, None] + step_b)
-            a, b = a.ravel(), b.ravel()
-            inside = (a < down[0][1]) & (b < down[1][1])
-            a, b = a[inside], b[inside]
-        fits = (4 * high_a[a] >= 3 * low_b[b]) & (4 * high_b[b] >= 3 * low_a[a])
+    trees = _Tree(left, bits, sizes), _Tree(right, bits, sizes)
+    group = np.arange(len(sets))
+    known = [tree.groups(group) for tree in trees]
+    links: list[tuple[int, int]] = []
+    depth = max(len(t.levels) for t in trees) - 1
+    waiting = [(depth, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while waiting:
+        level, a, b = waiting.pop()
+        at = [min(level, len(t.levels) - 1) for t in trees]
+        (bits_a, low_a, high_a), (bits_b, low_b, high_b) = (t.levels[i] for t, i in zip(trees, at))
+        one, other = known[0][at[0]][a], known[1][at[1]][b]
+        fits = ((one != other) | (one < 0)) & (4 * high_a[a] >= 3 * low_b[b]) & (4 * high_b[b] >= 3 * low_a[a])
         a, b = a[fits], b[fits]
-        kept = []
-        rows = max(1, (1 << 22) // max(width, 1))
-        for at in range(0, len(a), rows):
-            i, j = a[at:at + rows], b[at:at + rows]
-            most = np.bitwise_count(bits_a[i] & bits_b[j]).sum(axis=1, dtype=np.int64)
-            kept.append(7 * most >= 3 * (low_a[i] + low_b[j]))
-        kept = np.concatenate(kept) if kept else np.zeros(0, bool)
+        kept = [np.zeros(0, bool)]
+        rows = max(1, (1 << 20) // width)
+        for i in range(0, len(a), rows):
+            x, y = a[i:i + rows], b[i:i + rows]
+            most = np.bitwise_count(bits_a[x] & bits_b[y]).sum(axis=1, dtype=np.int64)
+            kept.append(7 * most >= 3 * (low_a[x] + low_b[y]))
+        kept = np.concatenate(kept)
         a, b = a[kept], b[kept]
-    return list(zip(left[a].tolist(), right[b].tolist()))
-
-
-def _forest(links: list[tuple[int, int]], n: int) -> list[tuple[int, int]]:
-    """Links that suffice to connect what all of them connect."""
-    parent = list(range(n))
+        if not len(a):
+            continue
+        if level == 0:
+            found = _forest(list(zip(group[left[a]].tolist(), group[right[b]].tolist(), left[a].tolist(), right[b].tolist())))
+            if found:
+                links += [link for _, _, *link in found]
+                nodes, roots = joined(*(np.array(side, np.int64) for side in list(zip(*found))[:2]))
+                moved = np.arange(len(sets))
+                moved[nodes] = roots
+                group = moved[group]
+                known = [tree.groups(group) for tree in trees]
+            continue
+        split = [level - 1 < len(t.levels) - 1 for t in trees]
+        a, b = (n[:, None, None] * (FANOUT if s else 1) + np.arange(FANOUT if s else 1).reshape(shape)
+                for n, s, shape in ((a, split[0], (-1, 1)), (b, split[1], (1, -1))))
+        a, b = (n.ravel() for n in np.broadcast_arrays(a, b))
+        inside = (a < len(trees[0].levels[min(level - 1, len(trees[0].levels) - 1)][0])) & (
+            b < len(trees[1].levels[min(level - 1, len(trees[1].levels) - 1)][0]))
+        a, b = a[inside], b[inside]
+        near = np.argsort(-np.abs(a - b), kind="stable")  # the last ones are taken first
+        a, b = a[near], b[near]
+        waiting += [(level - 1, a[i:i + NODE_PAIRS], b[i:i + NODE_PAIRS]) for i in range(0, len(a), NODE_PAIRS)]
+    return [tuple(link) for link in links]
+
+
+def _forest(links: list[tuple]) -> list[tuple]:
+    """Those of the links (one, other, ...) that suffice to connect what all of them connect."""
+    parent: dict[int, int] = {}
 
     def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
+        while (up := parent.setdefault(i, i)) != i:
+            parent[i] = i = parent[up]
         return i
 
     out = []
-    for i, j in links:
-        a, b = root(i), root(j)
+    for link in links:
+        a, b = root(link[0]), root(link[1])
         if a != b:
             parent[a] = b
-            out.append((i, j))
+            out.append(link)
     return out
 
 
@@ -248,7 +302,7 @@ def _page_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [np.array(s, np.int64).view(np.uint64) for s in sets]
         pages = np.array(pages)
         low, high = np.flatnonzero(pages == group[1]), np.flatnonzero(pages == group[2])
-        found = _forest(tree_links(sets, low, high), len(ids))
+        found = tree_links(sets, low, high)
         return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], pa.int64()),
                                            pa.array([ids[j] for _, j in found], pa.int64())], ["a", "b"])
 
@@ -291,8 +345,10 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     blocks = connected_components(keys.join(firsts, "key").select("a", F.col("set_id").alias("b")))
     blocks = blocks.select(F.col("node").alias("set_id"), F.col("root").alias("block"))
     members = keyed.select("set_id", "shingles").join(blocks, "set_id")
-    pages = (members.groupBy("block").agg(F.sum(F.size("shingles")).alias("total"))
-             .select("block", F.ceil(F.col("total") / PAGE_SHINGLES).cast("int").alias("n_pages")))
+    # Pages hold so many shingles, and so many sets, that their bitmaps stay small.
+    pages = (members.groupBy("block").agg(F.sum(F.size("shingles")).alias("total"), F.count(F.lit(1)).alias("sets"))
+             .select("block", F.ceil(F.greatest(F.col("total") / PAGE_SHINGLES, F.sqrt(
+                 F.col("total") * F.col("sets") / (8 * PAGE_BYTES)))).cast("int").alias("n_pages")))
     paged = (members.join(pages, "block").withColumn("page", F.pmod(F.xxhash64("set_id"), "n_pages").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)))
              .select("block", F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes hashed at once; a longer text is hashed on its own.
-PIECE = 1 << 21
+PIECE = 1 << 18
 _IS_SPACE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
