@@ -62,6 +62,7 @@ def _chunk_ids(model) -> ChunkIds:
         _TOKENIZERS.clear()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model.value)
+        tokenizer.encode_special_tokens = True  # the names of special tokens in a text are ordinary text
         _TOKENIZERS[key] = ChunkIds(lambda text: np.array(
             tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
     return _TOKENIZERS[key]
