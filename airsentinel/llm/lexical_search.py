@@ -11,8 +11,8 @@ the terms of the items, ordered by their length, and cut into buckets. An item l
 buckets from the one on whose longest vector times its own length is below the score of its
 k-th best document so far (Cauchy-Schwarz). Inside a bucket, the product over the item's
 strongest terms and the lengths of what is left bound the score of each document; those that can
-reach the k-th best are scored in whole numbers. Items first search the longest vectors of all
-documents, so that each task starts with good bounds.
+reach the k-th best are scored in whole numbers. Items first search the longest vectors of the
+whole corpus, so that each task starts with good bounds.
 
 Items are taken in blocks of bounded size, which bounds what is broadcast. Rows with the same
 item id make up one item, with the terms of all. Null texts have no terms. Documents that repeat
@@ -41,7 +41,8 @@ TERM = re.compile(rb"[0-9a-z\x80-\xff]+")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Characters of the items that are searched for at once.
 BLOCK_CHARS = 4_000_000
-#: Documents of a bucket, longest vectors that are searched first, and terms that bound a score.
+#: Documents of a bucket, about how many of the longest vectors are searched first (at least one in
+#: 10,000), and terms that bound a score.
 BUCKET, SEEDS, FOCUS = 1024, 8192, 8
 VECTOR = "doc_id {id}, n long, length double, terms binary, counts binary"
 
@@ -229,11 +230,14 @@ def _search_block(docs: DataFrame, found: dict, k: int, folder: str) -> DataFram
 
     measured = vectors.where("n > 0").mapInArrow(lambda b: _measure(b, items), schema).where("length > 0")
     result = "item int, doc_id {}, score long".format(id_type)
-    longest = measured.orderBy(F.desc("length"), "doc_id").limit(SEEDS)
     least = np.zeros(len(found), np.int64)
+    share = max(0.0, 1 - SEEDS / max(total["documents"], 1))
+    cut = measured.agg(F.percentile_approx("length", share).alias("cut")).first()["cut"]
+    longest = measured.where(F.col("length") > (cut or 0.0)).sortWithinPartitions(F.desc("length"))
     first = longest.mapInArrow(lambda b: _search(b, items, k, least, kind), result)
-    for item, score in (first.groupBy("item").agg(F.min("score").alias("score"), F.count(F.lit(1)).alias("n"))
-                        .where(F.col("n") >= k).select("item", "score").collect()):
+    kth = Window.partitionBy("item").orderBy(F.desc("score"))
+    for item, score in (first.withColumn("rank", F.row_number().over(kth)).where(F.col("rank") <= k)
+                        .where(F.col("rank") == k).select("item", "score").collect()):
         least[item] = score
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_length = (measured.repartitionByRange(partitions, F.desc("length"), "doc_id")
