@@ -3,11 +3,11 @@
 A text is described by which n-grams it has: words and pairs of words (small letters), shapes of
 words and pairs of shapes (letters and digits written as a, A and 9, runs of them as one), and
 a word said two, three or four times in a row, whatever it is. Each n-gram has a number below
-2**BITS by its hash. The value of an n-gram is the log of the ratio of its shares among good
-and bad documents, counted over all labelled documents; a text's values are brought to length 1.
-On them a linear model with hinge loss is fitted by dual coordinate descent, on a bounded sample
-of the labelled documents, its weights drawn towards their mean size. A fifth of the sample is
-left out to turn margins into probabilities.
+2**BITS by its hash. The model is fitted on a bounded sample of the labelled documents. The value of an
+n-gram is the log of the ratio of its shares among the good and the bad ones; a text's values are
+brought to length 1. On them a linear model with hinge loss is fitted by dual coordinate descent,
+its weights drawn towards their mean size. A fifth of the sample is left out to turn margins into
+probabilities.
 
 A null or empty text has only the constant n-gram that all have, and a score that follows from
 it. Null ids stay null; repeated rows are scored alike. Labels other than 0 and 1 are left out;
@@ -25,13 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airsentinel.llm.shingles import RunHashes, Words, hash_words, mix
+from airsentinel.llm.shingles import Words, hash_words, mix, pieces
 from airsentinel.session import ship_package
 from airsentinel.sources.tables import read_table
 
 BITS = 18
-#: N-grams in a block of counts that one row takes along.
-BLOCK = 1 << 12
 _SHAPES = bytes(97 if 97 <= b < 123 or b >= 128 else 65 if 65 <= b < 91 else 57 if 48 <= b < 58 else b
                 for b in range(256))
 _IN_RUNS = np.isin(np.arange(256), [97, 65, 57])
@@ -73,30 +71,9 @@ def indicators(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each label that have each n-gram, in blocks; the last block has the labels' totals."""
-    counts, totals = np.zeros((2, 1 << BITS), np.int64), np.zeros(2, np.int64)
-    for batch in batches:
-        label = batch["label"].to_numpy()
-        text, gram = indicators(batch["text"].to_pylist())
-        totals += np.bincount(label, minlength=2)
-        for k in (0, 1):
-            counts[k] += np.bincount(gram[label[text] == k], minlength=1 << BITS)
-    blocks = [counts[:, at:at + BLOCK] for at in range(0, 1 << BITS, BLOCK)]
-    if totals.any():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(blocks) + 1, dtype=np.int32)),
-             pa.array([b.tobytes() for b in [*blocks, totals]], pa.binary())], ["block", "counts"])
-
-
-def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-            more = np.frombuffer(counts.as_py(), np.int64)
-            sums[block] = sums[block] + more if block in sums else more
-    yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                                     ["block", "counts"])
+def parts(texts: list[str | None]) -> Iterator[range]:
+    """Ranges of texts of about a million characters, so that few n-grams are held at once."""
+    yield from pieces([len(t or "") for t in texts], 1 << 20)
 
 
 def log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -147,6 +124,11 @@ def calibrate(margins: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
+def _values(ratios: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    values = ratios[grams]
+    return (values / max(float(np.sqrt(values @ values)), 1e-12)).astype(np.float32)
+
+
 @dataclass
 class QualityModel:
     """Value of each n-gram, its weight, and the curve from margins to probabilities."""
@@ -156,68 +138,63 @@ class QualityModel:
     slope: float = 0.0
     offset: float = 0.0
 
-    def rows(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        text, gram = indicators(texts)
-        values = self.ratios[gram]
-        length = np.sqrt(np.bincount(text, values * values, len(texts)))
-        values = values / np.maximum(length, 1e-12)[text]
-        cuts = np.flatnonzero(np.diff(text)) + 1
-        return list(zip(np.split(gram, cuts), np.split(values, cuts)))
-
     def score(self, texts: list[str | None]) -> np.ndarray:
-        if not len(texts):
-            return np.zeros(0)
-        margins = np.array([self.weights[at] @ x for at, x in self.rows(texts)])
+        margins = np.zeros(len(texts))
+        for part in parts(texts):
+            text, gram = indicators(texts[part.start:part.stop])
+            values = self.ratios[gram]
+            length = np.sqrt(np.bincount(text, values * values, len(part)))
+            margins[part.start:part.stop] = np.bincount(text, values * self.weights[gram], len(part)) / np.maximum(length, 1e-12)
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, mean_share: float = 0.75,
                 cost: float = 1.0) -> QualityModel:
-    """Learn from the labelled documents: `docs` has doc_id and text, `labels` doc_id and quality.
+    """Learn from labelled documents: `docs` has doc_id and text, `labels` doc_id and quality.
 
-    N-grams are counted over all of them. The linear model is fitted on those with the lowest
-    hash of their id, `max_rows` at most, about 10 kB each. `mean_share` is how far weights
-    are drawn towards their mean size. Both classes weigh alike.
+    Of all labelled ids the `max_rows` with the lowest hash are taken, and one task fits the model
+    on their texts; each takes it about 5 kB. `mean_share` is how far weights are drawn towards
+    their mean size. Both classes weigh alike.
     """
     ship_package(docs.sparkSession)
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    sums = (labelled.select("text", "label").mapInArrow(_count, "block int, counts binary")
-            .repartition("block").mapInArrow(_sum_blocks, "block int, counts binary"))
-    blocks = [np.frombuffer(r["counts"], np.int64) for r in sums.orderBy("block").collect()]
-    nothing = QualityModel(np.zeros(1 << BITS), np.zeros(1 << BITS))
-    if not blocks or not blocks[-1].all():
-        return nothing
-    ratios = log_count_ratios(np.concatenate([b.reshape(2, -1) for b in blocks[:-1]], 1), blocks[-1])
-    model = QualityModel(ratios, np.zeros(1 << BITS))
-
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    chosen = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
-    fitted = sample.coalesce(1).mapInArrow(lambda batches: _fit(batches, model, mean_share, cost),
-                                           "weights binary, slope double, offset double").collect()
+    fitted = sample.repartition(1).mapInArrow(
+        lambda batches: _fit(batches, mean_share, cost),
+        "ratios binary, weights binary, slope double, offset double").collect()
     if not fitted:
-        return nothing
-    return QualityModel(ratios, np.frombuffer(fitted[0]["weights"]), fitted[0]["slope"], fitted[0]["offset"])
+        return QualityModel(np.zeros(1 << BITS), np.zeros(1 << BITS))
+    return QualityModel(np.frombuffer(fitted[0]["ratios"]), np.frombuffer(fitted[0]["weights"]),
+                        fitted[0]["slope"], fitted[0]["offset"])
 
 
-def _fit(batches: Iterator[pa.RecordBatch], model: QualityModel, mean_share: float, cost: float) -> Iterator[pa.RecordBatch]:
-    """Weights and curve from the sample, which comes in any order."""
-    ids, rows, label = [], [], []
+def _fit(batches: Iterator[pa.RecordBatch], mean_share: float, cost: float) -> Iterator[pa.RecordBatch]:
+    """The model of the sample, which comes in any order."""
+    found = []
     for batch in batches:
-        ids += batch["doc_id"].to_pylist()
-        rows += model.rows(batch["text"].to_pylist()) if batch.num_rows else []
-        label += batch["label"].to_pylist()
-    order = sorted(range(len(ids)), key=lambda i: (ids[i], len(rows[i][0])))
-    rows, label = [rows[i] for i in order], np.array(label, np.int64)[order]
-    apart = np.arange(len(rows)) % 5 == 0
+        texts, label = batch["text"].to_pylist(), batch["label"].to_pylist()
+        for part in parts(texts):
+            text, gram = indicators(texts[part.start:part.stop])
+            grams = np.split(gram.astype(np.int32), np.flatnonzero(np.diff(text)) + 1)
+            found += [(batch["doc_id"][i].as_py(), label[i], g.copy()) for i, g in zip(part, grams)]
+    found.sort(key=lambda row: (row[0], len(row[2])))
+    label = np.array([row[1] for row in found], np.int64)
+    apart = np.arange(len(found)) % 5 == 0
     train = np.flatnonzero(~apart)
-    share = np.bincount(label[train], minlength=2) / max(len(train), 1)
-    if share.min() == 0 or len(np.unique(label[apart])) < 2:
+    totals = np.bincount(label[train], minlength=2)
+    if totals.min() == 0 or len(np.unique(label[apart])) < 2:
         return
-    weights = hinge_weights([rows[i] for i in train], 2.0 * label[train] - 1, cost / (2 * share[label[train]]), 1 << BITS)
+    counts = np.stack([np.bincount(np.concatenate([found[i][2] for i in train if label[i] == k]), minlength=1 << BITS)
+                       for k in (0, 1)])
+    ratios = log_count_ratios(counts, totals)
+    rows = [(grams, _values(ratios, grams)) for _, _, grams in found]
+    costs = cost * len(train) / (2 * totals[label[train]])
+    weights = hinge_weights([rows[i] for i in train], 2.0 * label[train] - 1, costs, 1 << BITS)
     weights = mean_share * np.abs(weights).mean() + (1 - mean_share) * weights
     slope, offset = calibrate(np.array([weights[at] @ x for at, x in (rows[i] for i in np.flatnonzero(apart))]), label[apart])
-    yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "slope": [slope], "offset": [offset]})
+    yield pa.RecordBatch.from_pydict({"ratios": [ratios.tobytes()], "weights": [weights.tobytes()], "slope": [slope],
+                                      "offset": [offset]})
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
