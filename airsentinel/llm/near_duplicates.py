@@ -50,7 +50,7 @@ _COUNTS = {"set_ids": "<i8", "shared": "<u4"}
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(words, text, shingle, set id of each text, set size of each text) for parts of a batch."""
-    for part in hash_words(batch["text"].to_pylist(), lower=True):
+    for part in hash_words(batch["text"].to_pylist(), lower=True, limit=1 << 18):
         text, runs = part.shingles()
         sizes = np.bincount(text, minlength=len(part.index))
         sums = np.zeros(len(runs) + 1, np.uint64)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes hashed at once; a longer text is hashed on its own.
-PIECE = 1 << 18
+PIECE = 1 << 21
 _IS_SPACE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -95,11 +95,11 @@ def pieces(sizes: list[int], limit: int = PIECE) -> Iterator[range]:
         yield range(start, len(sizes))
 
 
-def hash_words(texts: list[str | None], lower: bool = False) -> Iterator[Words]:
+def hash_words(texts: list[str | None], lower: bool = False, limit: int = PIECE) -> Iterator[Words]:
     """Word hashes of the texts, some texts at a time; a null text has no words. `lower`
-    turns A to Z into small letters first."""
+    turns A to Z into small letters first; `limit` bounds the bytes hashed at once."""
     data = [(t or "").encode() for t in texts]
-    for part in pieces([len(d) for d in data]):
+    for part in pieces([len(d) for d in data], limit):
         sizes = np.array([len(data[i]) + 1 for i in part])
         buffer = np.frombuffer(b" ".join([*(data[i] for i in part), b""]), np.uint8)
         if lower:
