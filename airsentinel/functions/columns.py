@@ -82,6 +82,18 @@ def event_time(date_col: Column | str, time_col: Column | str) -> Column:
     return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def time_seconds(time: Column | str) -> Column:
+    """Whole seconds since 1970 of a time without a zone, free of the session's time zone."""
+    t = _col(time)
+    return F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60 + F.second(t)
+
+
+def time_micros(time: Column | str) -> Column:
+    """Microseconds since 1970 of a time without a zone."""
+    fraction = F.date_format(_col(time), "SSSSSS").cast("long")
+    return time_seconds(time) * 1_000_000 + fraction
+
+
 def trimmed(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), _EDGE_SPACE, "")
 

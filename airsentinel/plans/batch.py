@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsentinel.model.base import ModelSpec
-from airsentinel.operators import monitor, readings as R, topics
+from airsentinel.operators import monitor, readings as R, scored_history, topics
 from airsentinel.operators.scoring import model_state_sizes, score_devices, trace_devices
 from airsentinel.plans.publish import lines_to_messages, published
 from airsentinel.operators.validation import model_inputs as _model_inputs
@@ -122,6 +122,22 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reject_summary(read_table(spark, tables_dir, "raw_messages"))
 
 
+def rebuild_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw topics rewritten as one, each device in one partition and without copies;
+    unreadable messages go to a quarantine table. Returns old and new positions."""
+    folder = work_folder(spark, "rebuilt-topic")
+    kept, unreadable = topics.rebuild_topic(read_table(spark, tables_dir, "raw_messages"))
+    _landed(unreadable, f"{folder}/quarantine")
+    return published(kept, f"{folder}/messages", ["offset"]).select(
+        F.col("old_topic").alias("topic"), F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),
+        F.col("key").alias("new_key"), F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"))
+
+
+def scoring_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.scoring_coverage(read_table(spark, tables_dir, "raw_messages"),
+                                   read_table(spark, tables_dir, "enriched_messages"))
+
+
 def device_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.device_partition_audit(read_table(spark, tables_dir, "raw_messages"))
 
@@ -255,6 +271,17 @@ def score_history(spark: SparkSession, tables_dir: str, spec: ModelSpec | None =
     return scored.select("seq", "device_id", "event_time", "measurement", *SCORED, *SOURCE_COLUMNS)
 
 
+def update_scored_history(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Stored readings scored in several runs, each over the next share of seq numbers and going on
+    from the models that the one before it saved."""
+    readings = read_table(spark, tables_dir, "readings")
+    store = f"{work_folder(spark, 'scored-history')}/store"
+    low, high = readings.agg(F.min("seq"), F.max("seq")).first()
+    for run in range(1, runs + 1 if low is not None else 1):
+        scored_history.update_scores(readings, store, until=low + (high - low + 1) * run // runs)
+    return scored_history.read_scores(spark, store)
+
+
 def score_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings scored with the last-value stand-in model."""
     valid = valid_readings(read_table(spark, tables_dir, "readings"))
