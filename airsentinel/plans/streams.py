@@ -17,7 +17,7 @@ from airsentinel.schema import ENRICHED_TOPIC, RAW_TOPICS
 from airsentinel.session import work_folder
 from airsentinel.sources.messages import decode_messages
 from airsentinel.sources.tables import table_stream_path
-from airsentinel.streaming import jobs
+from airsentinel.streaming import jobs, silence
 from airsentinel.streaming.sources import read_message_stream
 
 CATCH_UP = {"availableNow": True}
@@ -117,3 +117,20 @@ def watch_enriched_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_chart_tail(spark, f"{folder}/table")
 
 
+def write_enriched_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched topic as the detector writes it: one keyed message per valid raw message."""
+    folder = work_folder(spark, "enriched-topic")
+    source = _raw(spark, tables_dir)
+    rejects = jobs.start_quarantine(source, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", CATCH_UP)
+    _drain(jobs.start_enriched_topic(source, f"{folder}/topic", f"{folder}/checkpoint/topic", trigger=CATCH_UP))
+    _drain(rejects)
+    return spark.read.parquet(f"{folder}/topic").selectExpr(
+        "source_topic as raw_topic", "source_partition as raw_partition", "source_offset as raw_offset",
+        "cast(key as string) as key", "cast(value as string) as value", "topic", "partition")
+
+
+def silent_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of more than a day on the raw topics, those that last included."""
+    folder = work_folder(spark, "silences")
+    _drain(silence.watch_silences(_raw(spark, tables_dir), f"{folder}/spans", f"{folder}/checkpoint", trigger=CATCH_UP))
+    return silence.read_silences(spark, f"{folder}/spans")

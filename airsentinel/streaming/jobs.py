@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airsentinel.functions.columns import event_time
+from airsentinel.functions.positions import global_position
 from airsentinel.model.base import ModelSpec
 from airsentinel.operators.monitor import flagged, scored_rows, series_points
 from airsentinel.operators.validation import classify_messages
 from airsentinel.schema import ANOMALY_THRESHOLD, CHART_TAIL, ENRICHED_TOPIC, SCORE_COLUMNS, SOURCE_COLUMNS
+from airsentinel.session import ensure_checkpoint_dir
 from airsentinel.sources.messages import payload_columns
 from airsentinel.streaming.detector import detect_anomalies, enriched_messages, quarantined
 
@@ -56,6 +58,38 @@ def start_detector(messages: DataFrame, sink: str, checkpoint: str, spec: ModelS
                   options=sink_options)
 
 
+def start_enriched_topic(messages: DataFrame, table: str, checkpoint: str, spec: ModelSpec | None = None,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Score a message stream and append the scored readings to the enriched topic kept at `table`.
+
+    The table has Kafka's columns, so any consumer of the topic can read it, and the position of
+    the raw message (source_topic, source_partition, source_offset). The topic has one partition.
+    Its offsets follow the order of the raw messages within a micro-batch, and batches follow one
+    another, so each device's readings lie in the order in which they were scored. A batch that
+    is replayed writes the same messages at the same offsets again.
+    """
+    spark = messages.sparkSession
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        order = ["timestamp", "source_topic", "source_partition", "source_offset"]
+        ensure_checkpoint_dir(spark)
+        scored = enriched_messages(batch, details=True).checkpoint()  # scored once, however often it is read
+        earlier = _latest_version(spark, table, below=batch_id)
+        start = 0
+        if earlier is not None:
+            start = spark.read.parquet(f"{table}/batch_id={earlier}").agg(F.max("offset")).first()[0] + 1
+        if scored.isEmpty():
+            return
+        (global_position(scored, order, "_place")
+         .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic",
+                 F.lit(0).alias("partition"), (F.col("_place") + start).alias("offset"), "timestamp", *order[1:])
+         .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
+
+    return (detect_anomalies(messages, spec).writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or DETECTOR_TRIGGER))
+            .foreachBatch(append).start())
+
+
 BATCH_REPORT_SCHEMA = ("run int, batch_id long, rows long, devices_updated long, "
                        "devices_in_state long, state_memory_bytes long, duration_ms long")
 
