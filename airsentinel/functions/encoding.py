@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 MEASUREMENT_MIN = 0.0
 MEASUREMENT_MAX = 0.1
 RESOLUTION = 0.001
+#: Steps between the first bucket of a range and the last.
+BUCKET_STEPS = 100
 MEASUREMENT_WIDTH = 51
 SEASON_RING = 124
 SEASON_WIDTH = 31
@@ -39,9 +41,8 @@ def device_bucket(x: Column, device: Column, ranges: Sequence[tuple[str, float,
     """
     code = F.get(F.split(device, "-"), F.lit(3))
     bucket = measurement_bucket(x)
-    steps = round((MEASUREMENT_MAX - MEASUREMENT_MIN) / RESOLUTION)
     for parameter, lo, hi in ranges:
-        bucket = F.when(code == parameter, measurement_bucket(x, lo, hi, (hi - lo) / steps)).otherwise(bucket)
+        bucket = F.when(code == parameter, measurement_bucket(x, lo, hi, (hi - lo) / BUCKET_STEPS)).otherwise(bucket)
     return bucket
 
 

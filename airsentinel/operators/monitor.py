@@ -227,3 +227,12 @@ def error_quantiles_by_device(rows: DataFrame, warmup: int = WARMUP_ROWS,
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("error", 0.5, accuracy).alias("p50"),
         F.percentile_approx("error", 0.95, accuracy).alias("p95"))
+
+
+def detection_quality(scored: DataFrame, planted: str = "planted", threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Per device: readings known to be wrong (boolean column `planted`), how many of them are
+    flagged, all other readings, and how many of those are flagged."""
+    is_flagged, known = flagged(threshold), F.col(planted)
+    return scored.groupBy("device_id").agg(
+        F.count_if(known).alias("planted"), F.count_if(known & is_flagged).alias("planted_flagged"),
+        F.count_if(~known).alias("others"), F.count_if(~known & is_flagged).alias("others_flagged"))

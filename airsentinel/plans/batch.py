@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airsentinel.model.base import ModelSpec
 from airsentinel.operators import monitor, readings as R, scored_history, topics
-from airsentinel.operators.scoring import model_state_sizes, score_devices, trace_devices
+from airsentinel.operators.scoring import fit_ranges, model_state_sizes, score_devices, trace_devices
 from airsentinel.plans.publish import lines_to_messages, published
 from airsentinel.operators.validation import model_inputs as _model_inputs
 from airsentinel.operators.validation import reject_summary as _reject_summary
@@ -271,6 +271,15 @@ def score_history(spark: SparkSession, tables_dir: str, spec: ModelSpec | None =
     return scored.select("seq", "device_id", "event_time", "measurement", *SCORED, *SOURCE_COLUMNS)
 
 
+def score_with_fitted_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings scored over the range of measurements that their parameter has."""
+    valid = valid_readings(read_table(spark, tables_dir, "readings")).select(
+        "seq", "device_id", "parameter_code", "event_time", "measurement")
+    scored = score_devices(fit_ranges(valid), order=("seq",), bucket="bucket")
+    return scored.select("seq", "device_id", "parameter_code", "event_time", "measurement", "range_min", "range_max",
+                         "bucket", *SCORED)
+
+
 def update_scored_history(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
     """Stored readings scored in several runs, each over the next share of seq numbers and going on
     from the models that the one before it saved."""
