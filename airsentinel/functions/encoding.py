@@ -24,6 +24,8 @@ BUCKET_STEPS = 100
 MEASUREMENT_WIDTH = 51
 SEASON_RING = 124
 SEASON_WIDTH = 31
+#: Bits of the ring for the time of day: 21 of them set span 9.5 hours.
+DAY_RING = 53
 
 
 def measurement_bucket(x: Column, lo: float = MEASUREMENT_MIN, hi: float = MEASUREMENT_MAX,
@@ -55,6 +57,11 @@ def season_centre(ts: Column, ring: int = SEASON_RING) -> Column:
     return F.floor((F.dayofyear(ts) - 1) * F.lit(ring) / F.lit(366)).cast("int")
 
 
+def day_centre(ts: Column, ring: int = DAY_RING) -> Column:
+    """floor(minute of the day * ring / 1440): the place of the time of day on its ring."""
+    return F.floor((F.hour(ts) * 60 + F.minute(ts)) * F.lit(ring) / F.lit(1440)).cast("int")
+
+
 def season_bits(centre: Column, ring: int = SEASON_RING, width: int = SEASON_WIDTH) -> Column:
     half = width // 2
     return F.array_sort(F.transform(

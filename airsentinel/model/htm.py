@@ -63,6 +63,9 @@ class HtmSettings:
     # Encoders: a season ring of 124 bits, then 151 measurement bits (51 set).
     season_bits: int = 124
     season_width: int = 31
+    # A ring for the time of day may follow the season's; without bits, a ring is left out.
+    day_bits: int = 0
+    day_width: int = 21
     measurement_bits: int = 151
     measurement_width: int = 51
     # Spatial pooler.
@@ -92,7 +95,7 @@ class HtmSettings:
 
     @property
     def input_size(self) -> int:
-        return self.season_bits + self.measurement_bits
+        return self.season_bits + self.day_bits + self.measurement_bits
 
     @property
     def cells(self) -> int:
@@ -127,18 +130,27 @@ def _initial_pooler(s: HtmSettings) -> tuple[np.ndarray, np.ndarray]:
     return perms, potential
 
 
+def _ring_runs(centre: int, bits: int, width: int, first: int) -> list[tuple[int, int]]:
+    """The run around `centre` on a ring whose bits begin at `first`, split in two where it wraps."""
+    lo, hi = first + centre - width // 2, first + centre + width // 2 + 1
+    if lo < first:
+        return [(first, hi), (lo + bits, first + bits)]
+    if hi > first + bits:
+        return [(lo, first + bits), (first, hi - bits)]
+    return [(lo, hi)]
+
+
 def input_runs(s: HtmSettings, bucket: int, centre: int) -> list[tuple[int, int]]:
-    """The active input bits of `input_bits` as [start, stop) runs: the season run (split
-    in two where it wraps around the ring) and the measurement run."""
-    half = s.season_width // 2
-    lo, hi = centre - half, centre + half + 1
-    if lo < 0:
-        runs = [(0, hi), (lo + s.season_bits, s.season_bits)]
-    elif hi > s.season_bits:
-        runs = [(lo, s.season_bits), (0, hi - s.season_bits)]
-    else:
-        runs = [(lo, hi)]
-    start = s.season_bits + bucket
+    """The active input bits as [start, stop) runs: season, time of day (if encoded), measurement.
+
+    `centre` is the place on the season's ring; with a ring for the time of day, the place on that
+    one times the size of the season's is added.
+    """
+    day, season = divmod(centre, s.season_bits) if s.season_bits else (centre, 0)
+    runs = _ring_runs(season, s.season_bits, s.season_width, 0) if s.season_bits else []
+    if s.day_bits:
+        runs += _ring_runs(day, s.day_bits, s.day_width, s.season_bits)
+    start = s.season_bits + s.day_bits + bucket
     return runs + [(start, start + s.measurement_width)]
 
 

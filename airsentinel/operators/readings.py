@@ -9,6 +9,8 @@ from airsentinel.functions.columns import device_key, route_partition
 from airsentinel.functions.encoding import (
     MEASUREMENT_MAX,
     MEASUREMENT_MIN,
+    MEASUREMENT_WIDTH,
+    RESOLUTION,
     feature_bits,
     measurement_bits,
     measurement_bucket,
@@ -36,10 +38,12 @@ def route_by_device(readings: DataFrame, partitions: int = RAW_PARTITIONS) -> Da
                          "rows")
 
 
-def encode_measurement(readings: DataFrame) -> DataFrame:
-    """Bucket and set bits of each valid reading's measurement."""
-    v = valid_readings(readings).withColumn("bucket", measurement_bucket(F.col("measurement")))
-    return v.select("seq", "bucket", measurement_bits(F.col("bucket")).alias("bits"))
+def encode_measurement(readings: DataFrame, low: float = MEASUREMENT_MIN, high: float = MEASUREMENT_MAX,
+                       resolution: float = RESOLUTION, width: int = MEASUREMENT_WIDTH) -> DataFrame:
+    """Bucket and set bits of each valid reading's measurement: buckets of `resolution` between
+    `low` and `high`, `width` bits from the bucket on."""
+    v = valid_readings(readings).withColumn("bucket", measurement_bucket(F.col("measurement"), low, high, resolution))
+    return v.select("seq", "bucket", measurement_bits(F.col("bucket"), width).alias("bits"))
 
 
 def encode_season(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airsentinel.model.base import ModelSpec
 from airsentinel.operators import monitor, readings as R, scored_history, topics
+from airsentinel.operators.model_settings import compare_settings
 from airsentinel.operators.scoring import fit_ranges, model_state_sizes, score_devices, trace_devices
 from airsentinel.plans.publish import lines_to_messages, published
 from airsentinel.operators.validation import model_inputs as _model_inputs
@@ -26,6 +27,7 @@ from airsentinel.sources.messages import encode_messages as _encode_messages
 from airsentinel.sources.messages import to_raw_topic
 from airsentinel.sources.tables import read_table
 from airsentinel.functions.columns import device_key, event_time, measurement
+from airsentinel.functions.encoding import MEASUREMENT_MAX, MEASUREMENT_MIN, MEASUREMENT_WIDTH, RESOLUTION
 
 SCORED = ["prediction", "error", "anomaly", "prediction_next"]
 TOPIC_SCORE_COLUMNS = ["topic", "partition", "offset", "device_id", "event_time", "measurement", *SCORED]
@@ -180,8 +182,9 @@ def measurement_range_by_device(spark: SparkSession, tables_dir: str) -> DataFra
     return R.measurement_range_by_device(read_table(spark, tables_dir, "readings"))
 
 
-def encode_measurement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.encode_measurement(read_table(spark, tables_dir, "readings"))
+def encode_measurement(spark: SparkSession, tables_dir: str, low: float = MEASUREMENT_MIN, high: float = MEASUREMENT_MAX,
+                       resolution: float = RESOLUTION, width: int = MEASUREMENT_WIDTH) -> DataFrame:
+    return R.encode_measurement(read_table(spark, tables_dir, "readings"), low, high, resolution, width)
 
 
 def encode_season(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,6 +283,12 @@ def score_with_fitted_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "bucket", *SCORED)
 
 
+def compare_model_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoder settings ranked for each parameter by their forecast errors over stored readings."""
+    valid = valid_readings(read_table(spark, tables_dir, "readings"))
+    return compare_settings(valid.select("seq", "device_id", "parameter_code", "event_time", "measurement"))
+
+
 def update_scored_history(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
     """Stored readings scored in several runs, each over the next share of seq numbers and going on
     from the models that the one before it saved."""
