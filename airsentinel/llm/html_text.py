@@ -8,9 +8,10 @@ text or not, and those of the main text are joined in page order.
 The model learns from pages whose markup says what is what: blocks within `article` or
 `main` are main text, unless something in between is a menu, notice, form and so on. Copies of
 these pages without the telling tags, and with blocks of other parts moved inside, teach it
-to do without them.
+to do without them, and so do some invented pages, which also serve where no page has such markup.
 
-A null or empty page, and one without main text, gives an empty text.
+A null or empty page, and one without main text, gives an empty text. Repeated rows each keep
+their row; in training, equal pages count once.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsentinel.llm.crf import Chain
+from airsentinel.llm.page_samples import invented_page
 from airsentinel.session import ship_package
 from airsentinel.sources.tables import read_table
 
@@ -35,6 +37,8 @@ RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "i
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strike strong "
              "sub sup time tt u var wbr ins del big".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Invented pages to learn from.
+INVENTED = 60
 #: Tags that end an open tag of the same kind.
 SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 OTHER_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
@@ -126,11 +130,20 @@ def marked_labels(blocks: list[Block]) -> list[int] | None:
 
 
 def fit_extractor(pages: DataFrame, max_pages: int = 200, html_col: str = "html") -> Chain:
-    """Train on at most `max_pages` pages that mark their main text, those of the lowest hash."""
-    rows = (pages.select(html_col).where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-            .orderBy(F.xxhash64(html_col)).limit(max_pages).collect())
+    """Train on at most `max_pages` pages that mark their main text, those of the lowest hash, and
+    on `INVENTED` pages."""
+    marked = (pages.select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash"))
+              .where(F.col("html").rlike("(?i)<(article|main)[ >]")))
+    # The hashes are found first, so that only the pages taken travel to the driver.
+    chosen = [r[0] for r in marked.select("hash").distinct().orderBy("hash").limit(max_pages).collect()]
+    rows = (marked.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.first("html").alias("html"))
+            .orderBy("hash").select("html").collect() if chosen else [])
     rng = random.Random(5)
     examples = []
+    for _ in range(INVENTED):
+        html, main = invented_page(rng)
+        blocks = leaf_blocks(html)
+        examples.append(([b.features() for b in blocks], [int(b.text in main) for b in blocks]))
     for (html,) in rows:
         blocks = leaf_blocks(html)
         labels = marked_labels(blocks)
