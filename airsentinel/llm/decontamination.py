@@ -1,20 +1,29 @@
-"""Find benchmark items inside documents: containment search by the items' smallest hashes.
+"""Find benchmark items inside documents: MinHash containment search, partitioned by size.
 
 An item counts as contained if at least `THRESHOLD` of its distinct five-word shingles
-occur in the document, whatever the document's length. The signature of an item of n shingles
-is its n - ceil(THRESHOLD * n) + 1 smallest shingle hashes. A document that contains the item has at least one of these, so looking
-its shingles up among the signatures misses nothing. What is found this way is verified by
-counting the item's shingles in the document exactly.
+occur in the document, whatever the document's length. The shingle that is smallest under a
+random hash is any of the item's with equal chance, so a document that contains the item has it
+with a chance of at least `THRESHOLD`. The items are partitioned by size:
+
+* Of a small item so many of the smallest shingles are kept that no document that contains it can
+  lack them all.
+* Of a larger one the smallest under each of `MINIMA` hashes are kept. A document that contains
+  the item lacks them all with a chance below 1e-12.
+* A document is looked up only in partitions whose smallest item it is long enough to contain.
+
+What is found this way is verified by counting the item's shingles in the document exactly.
 
 Words are compared without regard to the case of A to Z. An item of fewer than five words has
 them all as its one shingle and is looked up among the document's runs of that length; an item
-without words matches nothing.
+without words matches nothing, nor does a null or empty text. Each row is searched on its own:
+repeated rows get equal results, and repeated items are each reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,24 +31,53 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airsentinel.llm.shingles import hash_words
+from airsentinel.llm.shingles import hash_words, mix
 from airsentinel.session import ship_package
 from airsentinel.sources.tables import read_table
 
 THRESHOLD = 0.75
 #: Characters of items that are searched for at once; more items are searched for in blocks.
 BLOCK_CHARS = 20_000_000
-_FILTER_BITS = 22
+#: Hashes whose smallest shingles stand for a large item.
+MINIMA = 20
+_SEEDS = np.random.default_rng(41).integers(1, 1 << 63, MINIMA, dtype=np.uint64)
+_FILTER_BITS = 20
+_REST = np.uint64(64 - _FILTER_BITS)
+
+
+@dataclass
+class SizePartition:
+    """Items of similar size: the words of their shingles, how many shingles the smallest item
+    needs, and the kept hashes, sorted, each with its item."""
+
+    words: int
+    least: int
+    hashes: np.ndarray
+    owner: np.ndarray
+
+    @cached_property
+    def beginnings(self) -> np.ndarray:
+        """By the first bits of a hash, whether a kept one begins with them."""
+        found = np.zeros(1 << _FILTER_BITS, bool)
+        found[self.hashes >> _REST] = True
+        return found
+
+    def lookup(self, text: np.ndarray, runs: np.ndarray) -> set[tuple[int, int]]:
+        """(text, item) where a run of the text is one of the item's kept shingles."""
+        near = np.flatnonzero(self.beginnings[runs >> _REST])
+        near = near[np.bincount(text)[text[near]] >= self.least] if len(near) else near
+        lo, hi = (np.searchsorted(self.hashes, runs[near], side) for side in ("left", "right"))
+        return {(text[i], self.owner[k]) for i, a, b in zip(near[hi > lo], lo[hi > lo], hi[hi > lo])
+                for k in range(a, b)}
 
 
 @dataclass
 class ItemIndex:
-    """Shingle sets of some items and, by the words of a shingle, their signatures' hashes,
-    sorted, each with its item."""
+    """Shingle sets of some items, and their partitions by size."""
 
     ids: list
     sets: list[np.ndarray]
-    signatures: dict[int, tuple[np.ndarray, np.ndarray]]
+    partitions: list[SizePartition]
 
     @classmethod
     def build(cls, ids: list, texts: list[str | None], threshold: float = THRESHOLD) -> ItemIndex:
@@ -49,27 +87,27 @@ class ItemIndex:
             text, runs = part.shingles()
             sets += np.split(runs, np.searchsorted(text, np.arange(1, len(part.index))))
             words += np.minimum(np.diff(part.first), 5).tolist()
-        counts = [len(s) - needed(len(s), threshold) + 1 if len(s) else 0 for s in sets]
-        hashes = np.concatenate([s[:n] for s, n in zip(sets, counts)] or [np.zeros(0, np.uint64)])
-        owner, order = np.repeat(np.arange(len(sets)), counts), np.argsort(hashes)
-        size = np.repeat(np.array(words, np.int64), counts)[order]
-        return cls(ids, sets, {int(n): (hashes[order][size == n], owner[order][size == n]) for n in np.unique(size)})
+        members: dict[tuple[int, int], list[int]] = {}
+        for item, shingles in enumerate(sets):
+            if len(shingles):
+                members.setdefault((words[item], len(shingles).bit_length()), []).append(item)
+        partitions = []
+        for (size, _), items in sorted(members.items()):
+            kept = [signature(sets[item], threshold) for item in items]
+            hashes, owner = np.concatenate(kept), np.repeat(items, [len(k) for k in kept])
+            order = np.argsort(hashes)
+            least = min(needed(len(sets[item]), threshold) for item in items)
+            partitions.append(SizePartition(size, least, hashes[order], owner[order]))
+        return cls(ids, sets, partitions)
 
     def search(self, texts: list[str | None], threshold: float = THRESHOLD) -> list[list[tuple[object, float]]]:
         """For each text the items it contains, with the share of their shingles it has."""
         found: list[list[tuple[object, float]]] = [[] for _ in texts]
-        shift = np.uint64(64 - _FILTER_BITS)
-        possible = {size: np.zeros(1 << _FILTER_BITS, bool) for size in self.signatures}
-        for size, (signature, _) in self.signatures.items():
-            possible[size][signature >> shift] = True
         for part in hash_words(texts, lower=True):
             hits = []
-            for size, (signature, owner) in self.signatures.items():
+            for size in sorted({p.words for p in self.partitions}):
                 text, runs = part.runs(size)
-                near = np.flatnonzero(possible[size][runs >> shift])
-                lo, hi = (np.searchsorted(signature, runs[near], side) for side in ("left", "right"))
-                pairs = {(text[i], owner[k]) for i, a, b in zip(near[hi > lo], lo[hi > lo], hi[hi > lo])
-                         for k in range(a, b)}
+                pairs = set().union(*(p.lookup(text, runs) for p in self.partitions if p.words == size))
                 bounds = np.searchsorted(text, np.arange(len(part.index) + 1)) if pairs else None
                 for t, item in pairs:
                     own = self.sets[item]
@@ -81,6 +119,14 @@ class ItemIndex:
         return found
 
 
+def signature(shingles: np.ndarray, threshold: float) -> np.ndarray:
+    """The shingles of an item, given in order, that documents are searched for."""
+    enough = len(shingles) - needed(len(shingles), threshold) + 1
+    if enough <= MINIMA:
+        return shingles[:enough]
+    return np.unique([shingles[mix(shingles ^ seed).argmin()] for seed in _SEEDS])
+
+
 def needed(size: int, threshold: float) -> int:
     """Shingles that make up the threshold, rounded up."""
     return -int(-(round(threshold * 100) * size) // 100)
