@@ -76,6 +76,24 @@ def test_synapse_index_matches_a_full_scan():
         assert np.array_equal(got, want), cell
 
 
+@pytest.mark.parametrize("reload", [False, True])
+def test_pooler_counts_match_its_permanences(reload):
+    """Overlaps come from running counts of connected synapses, which learning keeps up to date."""
+    m = HtmModel()
+    _noisy_steps(m, 400)
+    if reload:
+        m = HtmModel.from_bytes(m.to_bytes())
+    connected = (m.sp.perm >= m.s.sp_connected).T
+    assert np.array_equal(m.sp.below[1:], np.cumsum(connected, axis=0)) and not m.sp.below[0].any()
+    bits = np.zeros(m.s.input_size, dtype=bool)
+    runs = [(3, 34), (150, 201)]
+    for a, b in runs:
+        bits[a:b] = True
+    overlap = connected[bits].sum(axis=0)
+    best = np.argsort(-overlap, kind="stable")[: m.s.active_columns]
+    assert np.array_equal(m.sp.compute(runs), np.sort(best))
+
+
 @pytest.mark.parametrize("reload", [False, True])
 def test_cell_table_matches_a_full_scan(reload):
     m = HtmModel()
