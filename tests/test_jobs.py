@@ -153,3 +153,18 @@ def test_chart_tail_follows_offsets_whatever_order_files_arrive_in(spark, data_r
         rows = jobs.read_chart_tail(spark, f"{scratch}/{name}/table").collect()
         tails.append(sorted((r.series, r.x, str(r.y)) for r in rows))
     assert tails[0] and tails[0] == tails[1]
+
+
+def _plan_lines(df, operator):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if line.lstrip(" :+-").startswith(operator)]
+
+
+def test_last_value_scoring_sorts_only_what_it_returns(spark, tmp_path):
+    rows = [tuple([i] + ["2014-01-01" if c == "date_gmt" else "01:00" if c == "time_gmt" else "0.5" for c in SOURCE_COLUMNS])
+            for i in range(3)]     # readings made up for the test
+    spark.createDataFrame(rows, ["seq", *SOURCE_COLUMNS]).write.parquet(f"{tmp_path}/readings.parquet")
+    scored = batch.score_with_model(spark, str(tmp_path))
+    assert scored.count() == 3
+    staged = _plan_lines(scored, "MapInArrow")
+    assert staged and not any("method_name" in line for line in staged)
