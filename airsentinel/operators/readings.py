@@ -120,13 +120,14 @@ def out_of_order_readings(readings: DataFrame, block_size: int = BLOCK_SIZE) ->
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Groups of readings equal in all 24 source fields (null equal to null).
 
-    Grouping treats nulls as equal, and the partial aggregate collapses copies before the
-    shuffle.
+    Nearly every reading is a group of its own, so the groups are kept by a SHA-256 digest of
+    the fields, each written with its length: that takes a fraction of the memory of their texts.
     """
-    return (readings.groupBy(*SOURCE_COLUMNS)
+    fields = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in SOURCE_COLUMNS]
+    return (readings.groupBy(F.unhex(F.sha2(F.concat(*fields), 256)).alias("_digest"), device_key().alias("device_id"))
             .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2)
-            .select("first_seq", device_key().alias("device_id"), "copies"))
+            .select("first_seq", "device_id", "copies"))
 
 
 def measurement_range_by_device(readings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airsentinel.functions.columns import device_key, event_time
 from airsentinel.functions.positions import global_position
-from airsentinel.operators import monitor
+from airsentinel.operators import monitor, readings as R
 from airsentinel.plans import batch
 from airsentinel.schema import SOURCE_COLUMNS, SOURCE_JSON_NAMES
 from airsentinel.sources.events import events_as_readings
@@ -168,3 +168,15 @@ def test_last_value_scoring_sorts_only_what_it_returns(spark, tmp_path):
     assert scored.count() == 3
     staged = _plan_lines(scored, "MapInArrow")
     assert staged and not any("method_name" in line for line in staged)
+
+
+def test_repeated_readings_tells_fields_apart_and_groups_without_their_texts(spark):
+    blank = dict.fromkeys(SOURCE_COLUMNS)
+    rows = [blank, {**blank, "datum": ""}, {**blank, "datum": "-"}, {**blank, "datum": "ab", "mdl": "c"},
+            {**blank, "datum": "a", "mdl": "bc"}, blank, {**blank, "datum": "a", "mdl": "bc"}]     # made up for the test
+    schema = ", ".join(["seq long", *(f"{c} string" for c in SOURCE_COLUMNS)])
+    readings = spark.createDataFrame([(i, *(r[c] for c in SOURCE_COLUMNS)) for i, r in enumerate(rows)], schema)
+    found = R.repeated_readings(readings)
+    assert sorted(found.collect()) == [(0, "null-null-null-null-null", 2), (4, "null-null-null-null-null", 2)]
+    groups = _plan_lines(found, "Aggregate")
+    assert groups and not any("method_name" in line for line in groups)
