@@ -155,3 +155,12 @@ def test_file_bound_splits_a_backlog_and_the_report_counts_every_batch(spark, sc
     assert [r.rows for r in report] == [cut[k + 1] - cut[k] for k in range(3)]
     assert report[-1].devices_in_state == 3
     assert all(r.duration_ms > 0 and r.run == 0 for r in report)
+
+
+def test_pooling_alone_gives_the_columns_of_the_whole_model(spark):
+    rows = [(i, f"d{i % 3}", dt.datetime(2014, 1 + i % 12, 5), i * 37 % 100 / 1000) for i in range(240)]
+    df = spark.createDataFrame(rows, "seq long, device_id string, event_time timestamp_ntz, measurement double")
+    pooled = trace_devices(df, pooling_only=True)
+    assert pooled.columns == [*df.columns, "columns"]
+    whole = trace_devices(df, predictions=False).select(*pooled.columns)
+    assert sorted(pooled.collect()) == sorted(whole.collect())
