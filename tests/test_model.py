@@ -183,3 +183,13 @@ def test_scorer_state_keeps_device_and_kind():
     assert back.device_id == "dev-1" and back.rows == 1
     with pytest.raises(ValueError):
         DeviceScorer.from_bytes(ModelSpec(kind="htm"), s.to_bytes())
+
+
+def test_burst_learns_on_the_best_matching_segment():
+    memory = HtmModel().tm
+    memory.nseg = 10
+    # Column 3 has two equally good segments, column 5 one that matches too little, column 8 none.
+    segs, columns = np.array([7, 4, 6, 2]), np.array([3, 3, 3, 5])
+    memory.cell_segments[[20, 32, 33]] = 1
+    best, fresh = memory._burst(np.array([3, 5, 8]), segs, columns, np.array([12, 12, 9, 8]))
+    assert best.tolist() == [1] and fresh.tolist() == [21, 34]
