@@ -1,10 +1,13 @@
-"""Encoder settings compared over one pass agree with scoring each on its own."""
+"""Encoder settings compared side by side agree with scoring each on its own."""
 
 from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from airsentinel.model.htm import HtmSettings, input_bits, input_runs
+from airsentinel.operators.model_settings import SETTINGS, readings_by_setting
 from airsentinel.plans import batch
 
 
@@ -52,3 +55,12 @@ def test_measurement_encoder_takes_its_range(spark, data_root):
     wide = batch.encode_measurement(spark, tables, low=0.0, high=10.0, resolution=0.5, width=5).collect()
     assert max(r.bucket for r in wide) <= 20 and {len(r.bits) for r in wide} == {5}
     assert all(r.bits[0] == r.bucket for r in wide)
+
+
+def test_settings_of_one_device_are_separate_tasks(spark):
+    valid = spark.range(2000).select(
+        F.col("id").alias("seq"), F.lit("01-001-0001-44201-1").alias("device_id"), F.lit("44201").alias("parameter_code"),
+        F.lit("2015-05-01 10:00").cast("timestamp_ntz").alias("event_time"), (F.col("id") % 7 / 100).alias("measurement"))
+    rows = readings_by_setting(valid, SETTINGS).groupBy("setting", F.spark_partition_id().alias("task")).count().collect()
+    assert sorted((r.setting, r["count"]) for r in rows) == [(name, 2000) for name in sorted(SETTINGS)]
+    assert len({r.task for r in rows}) == len(SETTINGS)
