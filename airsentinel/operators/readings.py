@@ -122,9 +122,12 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
     Nearly every reading is a group of its own, so the groups are kept by a SHA-256 digest of
     the fields, each written with its length: that takes a fraction of the memory of their texts.
+    For the same reason readings are sent to their groups first: to group those of each part of a
+    file beforehand would hold all of them in memory and save next to nothing.
     """
     fields = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in SOURCE_COLUMNS]
-    return (readings.groupBy(F.unhex(F.sha2(F.concat(*fields), 256)).alias("_digest"), device_key().alias("device_id"))
+    return (readings.select(F.unhex(F.sha2(F.concat(*fields), 256)).alias("_digest"), device_key().alias("device_id"), "seq")
+            .repartition("_digest").groupBy("_digest", "device_id")
             .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2)
             .select("first_seq", "device_id", "copies"))

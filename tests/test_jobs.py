@@ -180,3 +180,15 @@ def test_repeated_readings_tells_fields_apart_and_groups_without_their_texts(spa
     assert sorted(found.collect()) == [(0, "null-null-null-null-null", 2), (4, "null-null-null-null-null", 2)]
     groups = _plan_lines(found, "Aggregate")
     assert groups and not any("method_name" in line for line in groups)
+
+
+def test_readings_are_sent_to_their_groups_before_grouping(spark, capsys):
+    # Made-up readings: three equal ones, then two that differ from them in one field.
+    rows = spark.range(5).select(F.col("id").alias("seq"), *(F.lit("1").alias(c) for c in SOURCE_COLUMNS)).withColumn(
+        "qualifier", F.when(F.col("seq") > 2, F.col("seq").cast("string")))
+    found = R.repeated_readings(rows).collect()
+    assert [(r.first_seq, r.copies) for r in found] == [(0, 3)]
+    capsys.readouterr()
+    R.repeated_readings(rows).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
