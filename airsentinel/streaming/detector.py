@@ -58,9 +58,8 @@ def _score_group(spec: ModelSpec):
                 raise ValueError(f"state of {scorer.device_id} found under key {device_id}")
         else:
             scorer = DeviceScorer(spec, device_id)
-        out = [scorer.score(int(b), int(c), float(x)) for b, c, x in
-               zip(rows["_bucket"], rows["_centre"], rows["measurement"])]
-        scores = pd.DataFrame(out, columns=SCORE_COLUMNS)
+        out = scorer.score_rows(*(rows[c].to_numpy() for c in ("_bucket", "_centre", "measurement")))
+        scores = pd.DataFrame(out.T, columns=SCORE_COLUMNS)
         state.update((scorer.to_bytes(),))
         result = pd.concat([rows.drop(columns=["_bucket", "_centre"]), scores], axis=1)
         yield result[[f.name for f in SCORED_SCHEMA.fields]]
