@@ -28,7 +28,9 @@ def _part(rows, a, b):
     return [column[a:b] for column in rows]
 
 
-@pytest.mark.parametrize("settings", [HtmSettings(), HtmSettings(season_bits=0), HtmSettings(day_bits=64)])
+@pytest.mark.parametrize("settings", [
+    HtmSettings(), HtmSettings(season_bits=0), HtmSettings(day_bits=64),
+    HtmSettings(tm_max=107, tm_increment=20, tm_decrement=3, tm_connected=107)])
 def test_same_results_and_state_as_numpy(process, monkeypatch, settings):
     rows = _rows(900)
     monkeypatch.setattr(compiled, "steps", lambda: None)
