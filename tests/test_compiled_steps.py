@@ -60,6 +60,18 @@ def test_models_take_turns_and_resume_from_bytes(process, monkeypatch):
     assert np.array_equal(np.concatenate(got), want[0])
 
 
+def test_a_saved_model_goes_on_without_counting_synapses_twice(process, monkeypatch):
+    rows = _rows(80)
+    monkeypatch.setattr(compiled, "steps", lambda: process)
+    first = HtmModel()
+    first.run(*_part(rows, 0, 40))
+    resumed = HtmModel.from_bytes(first.to_bytes())
+    resumed.run(*_part(rows, 40, 80))
+    assert "below" not in vars(resumed.sp)
+    first.run(*_part(rows, 40, 80))
+    assert resumed.step(7, 9, 0.007) == first.step(7, 9, 0.007)
+
+
 @pytest.mark.parametrize("spec", [ModelSpec(), ModelSpec("last_value"), ModelSpec("last_value", error_mode="aligned")])
 def test_many_rows_score_as_one_by_one(spec):
     rows = _rows(40)
